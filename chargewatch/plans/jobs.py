@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch.config import AuditConfig, WeekSpan
+from chargewatch.operators import diagnostics as diag
+from chargewatch.operators import drilldown as drill
+from chargewatch.operators import linking
+from chargewatch.operators import report as report_ops
 from chargewatch.operators import rules as rule_ops
 from chargewatch.operators import schedules as schedule_ops
 from chargewatch.operators import subscriptions as sub_ops
+from chargewatch.operators import usage as usage_ops
 from chargewatch.plans.audit import Audit, one_week
 from chargewatch.schemas import ACTIVE_COLUMNS, LINKED_COLUMNS, SERVICE_KEY, SUBSCRIPTION_COLUMNS, USAGE_COLUMNS
 from chargewatch.sources.tables import AuditInputs
@@ -100,3 +105,183 @@ def weekly_billing_report(spark: SparkSession, data_dir: str, as_of: date = REVI
 def billing_summary(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
     """Active subscribers, billable attempts and matched attempts per country and platform."""
     return one_week(week_audit(spark, data_dir, as_of).summary)
+
+
+# -- views of the weekly report ----------------------------------------------
+
+def review_workbook_view(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Per reported service: users never charged against users charged at least once."""
+    audit = week_audit(spark, data_dir, as_of)
+    return report_ops.workbook_view(one_week(audit.report), audit.rule_attributes)
+
+
+def collapsed_billing_report(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """The weekly report with each subscriber in exactly one bucket."""
+    return one_week(week_audit(spark, data_dir, as_of).collapsed_report)
+
+
+def delivered_histogram_report(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """The weekly report bucketed by delivered attempts."""
+    rep = one_week(week_audit(spark, data_dir, as_of).delivered_report)
+    return rep.select(*SERVICE_KEY, "active_users", "handled_by", "delivered_transactions", "users")
+
+
+def histogram_pivot(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF,
+                    buckets: list[int] | None = None) -> DataFrame:
+    """The weekly report in wide form, one ``trx_<n>`` column per attempt count.
+
+    Without ``buckets`` the distinct counts are gathered first (one small
+    job: at most a few dozen values), which fixes the output schema.
+    """
+    rep = weekly_billing_report(spark, data_dir, as_of)
+    if buckets is None:
+        buckets = sorted(
+            r[0] for r in rep.select("total_transactions").distinct().collect()
+        )
+    return report_ops.report_pivot(rep, sorted(set(buckets) | {0}))
+
+
+def threshold_breaches(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Users below the rule's minimum or above its maximum, per reported service."""
+    return report_ops.threshold_breaches(weekly_billing_report(spark, data_dir, as_of))
+
+
+def top_missed_services(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Per country, the ten reported services with the most users never charged."""
+    return diag.top_missed_services(weekly_billing_report(spark, data_dir, as_of), 10)
+
+
+def bucket_inflation(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """How far each reported service's buckets exceed its active users."""
+    audit = week_audit(spark, data_dir, as_of)
+    return diag.bucket_inflation(one_week(audit.report), one_week(audit.pair_counts()))
+
+
+def approx_attempt_quantiles(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Approximate median and 95th percentile of attempts per reported service."""
+    audit = week_audit(spark, data_dir, as_of)
+    return diag.attempt_quantiles(one_week(audit.report), one_week(audit.linked))
+
+
+def expected_vs_actual_attempts(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Attempts the schedule implies against attempts linked, per service."""
+    audit = week_audit(spark, data_dir, as_of)
+    return diag.expected_vs_actual(one_week(audit.services), one_week(audit.linked))
+
+
+# -- drill-down --------------------------------------------------------------
+
+# The report line the drill-down job opens when none is given.
+DRILLDOWN_SELECTOR = {"country_code": "MY", "platform": "sam", "gateway": "TELCOBILL"}
+
+
+def drilldown_service(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF,
+                      selector: dict | None = None) -> DataFrame:
+    """The linked rows behind one report line."""
+    sel = DRILLDOWN_SELECTOR if selector is None else selector
+    return drill.drilldown_service(linked_subscriptions(spark, data_dir, as_of), sel)
+
+
+def drilldown_selectors(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF,
+                        country: str = "MY") -> DataFrame:
+    """Resolve pasted report-line prefixes (platform, gateway, operator of every
+    service of ``country``) to the linked rows behind each."""
+    audit = week_audit(spark, data_dir, as_of)
+    services = one_week(audit.services).where(F.col("country_code") == country)
+    selectors = services.select(
+        F.concat_ws("\t", "platform", "gateway", "operator_code").alias("selector")
+    ).distinct()
+    linked = one_week(audit.linked).where(F.col("country_code") == country)
+    return drill.drilldown_selectors(linked.select(*LINKED_COLUMNS), selectors)
+
+
+# -- link and data diagnostics ------------------------------------------------
+
+def unmatched_attempts(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """The week's usage rows that no active subscription pairs with."""
+    audit = week_audit(spark, data_dir, as_of)
+    return one_week(linking.unpaired_usage(audit.usage, audit.active, audit.config)).select(*USAGE_COLUMNS)
+
+
+def billed_inactive_subscribers(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Subscriptions ended before the week that still got delivered paid attempts."""
+    audit = week_audit(spark, data_dir, as_of)
+    subs = sub_ops.subscriptions_normalized(audit.inputs, audit.config)
+    ended = subs.where(
+        ~F.coalesce(F.col("status") == "A", F.lit(False)) & (F.col("updatedate") < F.lit(audit.span.start))
+    ).withColumn("week_start", F.lit(audit.span.first))
+    return diag.billed_inactive(ended, audit.usage, audit.config)
+
+
+def fanout_subscriptions(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Active subscriptions that pair with two or more usage rows."""
+    return diag.fanout_subscriptions(one_week(week_audit(spark, data_dir, as_of).pair_counts()))
+
+
+def link_quality_summary(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Per country: subscribers linked by id, by phone, not at all, fanned out."""
+    return diag.link_quality_summary(one_week(week_audit(spark, data_dir, as_of).pair_counts()))
+
+
+def rockman_id_collisions(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Shared ids carried by several active subscriptions of a country."""
+    return diag.rockman_id_collisions(active_subscriptions(spark, data_dir, as_of))
+
+
+def cross_platform_subscribers(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Phones actively subscribed on both platforms in one country."""
+    return diag.cross_platform_subscribers(active_subscriptions(spark, data_dir, as_of))
+
+
+def msisdn_format_mismatches(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Unmatched usage whose phone differs from a subscriber's by a leading '+'."""
+    return diag.msisdn_format_mismatches(
+        unmatched_attempts(spark, data_dir, as_of), active_subscriptions(spark, data_dir, as_of)
+    )
+
+
+def subscriptions_without_schedule(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Active subscriptions that find no billing schedule, counted."""
+    audit = week_audit(spark, data_dir, as_of)
+    return diag.subscriptions_without_schedule(one_week(audit.active), audit.picked_schedules)
+
+
+def rule_match_candidates(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Every applying rule per service, with score and the chosen one."""
+    audit = week_audit(spark, data_dir, as_of)
+    return rule_ops.rule_match_candidates(one_week(audit.services), audit.rules)
+
+
+def rule_coverage(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Per rule: services it applies to and services it wins."""
+    audit = week_audit(spark, data_dir, as_of)
+    return rule_ops.rule_coverage(one_week(audit.services), audit.rules)
+
+
+def services_without_rule(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Services with active users that no rule covers."""
+    audit = week_audit(spark, data_dir, as_of)
+    return rule_ops.services_without_rule(one_week(audit.services), audit.rules)
+
+
+def subscriber_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts of normalized subscriber records."""
+    return diag.subscriber_quality_counts(sub_ops.subscriptions_normalized(AuditInputs.from_dir(spark, data_dir)))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference ids that point to no lookup row, counted per id."""
+    return diag.orphan_references(AuditInputs.from_dir(spark, data_dir))
+
+
+def tariff_mismatches(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Active subscribers charged at a price other than their schedule's."""
+    audit = week_audit(spark, data_dir, as_of)
+    attempts = usage_ops.billable_attempts(audit.inputs.charge_attempts, audit.span)
+    return diag.tariff_mismatches(audit.active, attempts, audit.config)
+
+
+def first_charge_latency(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Hours from sign-up to the first delivered paid attempt, per active subscriber."""
+    audit = week_audit(spark, data_dir, as_of)
+    return diag.first_charge_latency(one_week(audit.active), audit.inputs.charge_attempts, audit.config)
