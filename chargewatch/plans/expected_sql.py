@@ -28,8 +28,38 @@ DEPENDS: dict[str, list[str]] = {
     "service_rule_assignment": ["active_subscriptions", "load_review_rules"],
     "weekly_billing_report": ["service_rule_assignment", "review_countries", "linked_subscriptions"],
     "billing_summary": ["active_subscriptions", "usage_per_user", "linked_subscriptions"],
+    "linked_pairs": ["active_subscriptions", "usage_per_user"],
+    "subscription_pairs": ["linked_pairs"],
+    "review_workbook_view": ["weekly_billing_report"],
+    "collapsed_billing_report": ["service_rule_assignment", "review_countries", "linked_subscriptions"],
+    "delivered_histogram_report": ["service_rule_assignment", "review_countries", "linked_subscriptions"],
+    "threshold_breaches": ["weekly_billing_report"],
+    "top_missed_services": ["weekly_billing_report"],
+    "bucket_inflation": ["weekly_billing_report", "subscription_pairs"],
+    "expected_vs_actual_attempts": ["service_rule_assignment", "linked_subscriptions"],
+    "drilldown_service": ["linked_subscriptions"],
+    "drilldown_selectors": ["service_rule_assignment", "linked_subscriptions"],
+    "unmatched_attempts": ["usage_per_user", "active_subscriptions"],
+    "billed_inactive_subscribers": ["sam_accounts_normalized", "mcb_subscriptions_normalized", "usage_per_user"],
+    "fanout_subscriptions": ["subscription_pairs"],
+    "link_quality_summary": ["subscription_pairs"],
+    "rockman_id_collisions": ["active_subscriptions"],
+    "cross_platform_subscribers": ["active_subscriptions"],
+    "msisdn_format_mismatches": ["unmatched_attempts", "active_subscriptions"],
+    "subscriptions_without_schedule": ["active_subscriptions", "picked_schedules"],
+    "rule_match_candidates": ["service_rule_assignment", "load_review_rules"],
+    "rule_coverage": ["load_review_rules", "rule_match_candidates"],
+    "services_without_rule": ["service_rule_assignment", "rule_match_candidates"],
+    "subscriber_quality_counts": ["sam_accounts_normalized", "mcb_subscriptions_normalized"],
+    "orphan_references": [],
+    "tariff_mismatches": ["active_subscriptions"],
+    "first_charge_latency": ["active_subscriptions"],
+    "schedule_conflicts": ["picked_schedules"],
 }
 
+# Helper statements that are not jobs of their own.
+HELPERS = {"linked_pairs", "subscription_pairs"}
+
 
 def _body(name: str, week: date) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
@@ -61,4 +91,5 @@ def expected_sql(name: str, week: date = date(2024, 3, 11)) -> str:
 
 
 def available() -> list[str]:
-    return sorted(DEPENDS)
+    """Job names that have a statement."""
+    return sorted(set(DEPENDS) - HELPERS)
