@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +94,17 @@ class Audit:
     def summary(self) -> DataFrame:
         return report.billing_summary(self.active, self.usage, self.linked, PERIOD)
 
+    def persist(self) -> None:
+        """Keep the week's links and usage for the several outputs written from
+        them.  Lost blocks are recomputed from the plan, so losing an
+        executor costs time, not results."""
+        self.linked_flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        self.usage.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def unpersist(self) -> None:
+        self.linked_flagged.unpersist()
+        self.usage.unpersist()
+
     def pair_counts(self) -> DataFrame:
         """Per active subscription: its number of usage pairs and their sums."""
         keys = [*PERIOD, "country_code", "platform", "accountid"]

@@ -55,14 +55,67 @@ DEPENDS: dict[str, list[str]] = {
     "tariff_mismatches": ["active_subscriptions"],
     "first_charge_latency": ["active_subscriptions"],
     "schedule_conflicts": ["picked_schedules"],
+    "weekly_report_backfill": [],
+    "zero_charge_trend_weekly": ["weekly_report_backfill"],
+    "zero_charge_spike_detection": ["zero_charge_trend_weekly"],
+    "active_subscribers_by_week": ["sam_accounts_normalized", "mcb_subscriptions_normalized"],
+    "subscriber_churn_weekly": ["sam_accounts_normalized", "mcb_subscriptions_normalized"],
+    "report_week_over_week": [],
+    "duplicate_charge_attempts": [],
+    "late_charge_attempts": [],
+    "retry_bursts": [],
+    "billed_amount_per_service": [],
+    "heavy_hitter_msisdns": [],
+    "attempt_rollup": [],
+    "gateway_delivery_daily": [],
 }
 
+# Statements built from the weekly report of several weeks (no .sql file).
+COMPOSED = {"weekly_report_backfill", "report_week_over_week"}
+
 # Helper statements that are not jobs of their own.
 HELPERS = {"linked_pairs", "subscription_pairs"}
 
 
+# Weeks covered by the history statements: Mondays 2024-01-01 to 2024-03-25.
+SPAN_FIRST = date(2024, 1, 1)
+SPAN_LAST = date(2024, 3, 25)
+
+
+def _weeks(first: date, last: date) -> list[date]:
+    return [first + timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
+
+
+def _report_of(week: date) -> str:
+    return f"SELECT DATE '{week.isoformat()}' AS week_start, * FROM (\n{expected_sql('weekly_billing_report', week)}\n)"
+
+
+def _composed(name: str, week: date) -> str:
+    if name == "weekly_report_backfill":
+        return "\nUNION ALL\n".join(_report_of(w) for w in _weeks(SPAN_FIRST, SPAN_LAST))
+    previous = week - timedelta(days=7)
+    key = ["country_code", "platform", "gateway", "operator_code", "service_identifier1", "service_identifier2",
+           "frequency"]
+    on = " AND ".join(f"p.{k} = c.{k}" for k in key)
+    pick = ", ".join(f"coalesce(c.{k}, p.{k}) AS {k}" for k in key)
+    side = ("SELECT {keys}, any_value(active_users) AS active_users, "
+            "CAST(sum(CASE WHEN total_transactions = 0 THEN users ELSE 0 END) AS BIGINT) AS zero "
+            "FROM ({sql}) GROUP BY ALL")
+    keys = ", ".join(key)
+    return (
+        f"WITH p AS ({side.format(keys=keys, sql=expected_sql('weekly_billing_report', previous))}),\n"
+        f"c AS ({side.format(keys=keys, sql=expected_sql('weekly_billing_report', week))})\n"
+        f"SELECT {pick}, p.active_users AS active_prev, c.active_users AS active_cur, "
+        f"p.zero AS zero_prev, c.zero AS zero_cur, c.zero - p.zero AS zero_delta\n"
+        f"FROM p FULL OUTER JOIN c ON {on}"
+    )
+
+
 def _body(name: str, week: date) -> str:
+    if name in COMPOSED:
+        return _composed(name, week)
     text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    text = text.replace("{SPAN_FIRST}", SPAN_FIRST.isoformat()).replace("{SPAN_LAST}", SPAN_LAST.isoformat())
     text = text.replace("{W_START}", f"{week.isoformat()} 00:00:00")
     text = text.replace("{W_END}", f"{(week + timedelta(days=7)).isoformat()} 00:00:00")
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
@@ -87,7 +140,9 @@ def expected_sql(name: str, week: date = date(2024, 3, 11)) -> str:
     if not deps:
         return main
     ctes = ",\n".join(f"{d} AS (\n{_body(d, week)}\n)" for d in deps)
-    return f"WITH {ctes}\n{main}" if not main.upper().startswith("WITH ") else f"WITH {ctes},\n{main[5:]}"
+    if main.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{main[5:]}"
+    return f"WITH {ctes}\n{main}"
 
 
 def available() -> list[str]:

@@ -7,14 +7,16 @@ returns a lazy DataFrame.  Week-based jobs review the week before ``as_of``
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch.config import AuditConfig, WeekSpan
+from chargewatch.operators import attempts as attempt_ops
 from chargewatch.operators import diagnostics as diag
 from chargewatch.operators import drilldown as drill
+from chargewatch.operators import history as history_ops
 from chargewatch.operators import linking
 from chargewatch.operators import report as report_ops
 from chargewatch.operators import rules as rule_ops
@@ -22,6 +24,8 @@ from chargewatch.operators import schedules as schedule_ops
 from chargewatch.operators import subscriptions as sub_ops
 from chargewatch.operators import usage as usage_ops
 from chargewatch.plans.audit import Audit, one_week
+from chargewatch.sinks import reports as report_sink
+from chargewatch.sinks.versioned import default_output_root
 from chargewatch.schemas import ACTIVE_COLUMNS, LINKED_COLUMNS, SERVICE_KEY, SUBSCRIPTION_COLUMNS, USAGE_COLUMNS
 from chargewatch.sources.tables import AuditInputs
 
@@ -285,3 +289,139 @@ def first_charge_latency(spark: SparkSession, data_dir: str, as_of: date = REVIE
     """Hours from sign-up to the first delivered paid attempt, per active subscriber."""
     audit = week_audit(spark, data_dir, as_of)
     return diag.first_charge_latency(one_week(audit.active), audit.inputs.charge_attempts, audit.config)
+
+
+# -- history -------------------------------------------------------------------
+
+def history_audit(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN,
+                  config: AuditConfig = AuditConfig()) -> Audit:
+    return Audit(AuditInputs.from_dir(spark, data_dir), span, config)
+
+
+def weekly_report_backfill_rows(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN) -> DataFrame:
+    """The weekly report of every week of ``span``, each week independent."""
+    rep = history_audit(spark, data_dir, span).report
+    return rep.select("week_start", *[c for c in rep.columns if c != "week_start"])
+
+
+def zero_charge_trend_weekly(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN) -> DataFrame:
+    """Per week and reported service: the share of active users never charged."""
+    return history_ops.zero_charge_trend(history_audit(spark, data_dir, span).report)
+
+
+def zero_charge_spike_detection(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN) -> DataFrame:
+    """Service-weeks whose never-charged share jumps above the previous four weeks."""
+    return history_ops.zero_charge_spikes(zero_charge_trend_weekly(spark, data_dir, span))
+
+
+def active_subscribers_by_week(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN) -> DataFrame:
+    """Subscriptions active throughout each week of the span, per country and platform."""
+    inputs = AuditInputs.from_dir(spark, data_dir)
+    return history_ops.active_subscribers_by_week(sub_ops.subscriptions_normalized(inputs, span=span), span)
+
+
+def subscriber_churn_weekly(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN) -> DataFrame:
+    """Subscriptions started and ended per week, country and platform."""
+    inputs = AuditInputs.from_dir(spark, data_dir)
+    return history_ops.subscriber_churn(sub_ops.subscriptions_normalized(inputs), span)
+
+
+def report_week_over_week(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Per service: the review week's never-charged and active users against the week before."""
+    current = WeekSpan.previous_week(as_of).first
+    previous = current - timedelta(days=7)
+    audit = Audit(AuditInputs.from_dir(spark, data_dir), WeekSpan(previous, current))
+    return history_ops.week_over_week(audit.report, previous, current)
+
+
+# -- charge attempts -------------------------------------------------------------
+
+def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AuditInputs.from_dir(spark, data_dir).charge_attempts
+
+
+def duplicate_charge_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts stored more than once, identical in every column."""
+    return attempt_ops.duplicate_attempts(_attempts(spark, data_dir))
+
+
+def late_charge_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and week, billable attempts that arrived after the week closed."""
+    return attempt_ops.late_attempts(_attempts(spark, data_dir))
+
+
+def retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's attempts on a service grouped into retry bursts."""
+    return attempt_ops.retry_bursts(_attempts(spark, data_dir))
+
+
+def billed_amount_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered paid attempts and money collected per week and billing-side service."""
+    return attempt_ops.billed_amount(_attempts(spark, data_dir))
+
+
+def heavy_hitter_msisdns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty phone numbers with the most attempts."""
+    return attempt_ops.heavy_hitters(_attempts(spark, data_dir), 20)
+
+
+def attempt_rollup(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Billable attempts of the review week with subtotals and a grand total."""
+    return attempt_ops.attempt_rollup(_attempts(spark, data_dir), WeekSpan.previous_week(as_of))
+
+
+def gateway_delivery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily delivery outcomes per country and gateway."""
+    return attempt_ops.gateway_delivery_daily(_attempts(spark, data_dir))
+
+
+def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct paying phones per country and week."""
+    return attempt_ops.approx_distinct_payers(_attempts(spark, data_dir))
+
+
+# -- jobs that write their results ----------------------------------------------
+
+def weekly_audit_run(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF,
+                     output_root: str | None = None) -> DataFrame:
+    """The weekly audit as scheduled: derive the week from ``as_of``, write
+    each country's report as CSV and the billing summary into the period's
+    folder (replacing an earlier run of the same period), and return the
+    committed report."""
+    audit = week_audit(spark, data_dir, as_of)
+    root = output_root or default_output_root(spark, data_dir)
+    audit.persist()
+    try:
+        paths = report_sink.write_week_reports(spark, root, audit.span.weeks, audit.report, audit.summary)
+    finally:
+        audit.unpersist()
+    return spark.read.parquet(f"{paths[audit.span.first]}/report")
+
+
+def weekly_report_backfill(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN,
+                           output_root: str | None = None) -> DataFrame:
+    """The weekly report of every week of ``span`` computed in one plan and
+    written into one period folder per week; returns all weeks' rows."""
+    audit = history_audit(spark, data_dir, span)
+    root = output_root or default_output_root(spark, data_dir)
+    audit.persist()
+    try:
+        paths = report_sink.write_week_reports(spark, root, span.weeks, audit.report, audit.summary)
+    finally:
+        audit.unpersist()
+    weeks = [spark.read.parquet(f"{paths[w]}/report").withColumn("week_start", F.lit(w)) for w in span.weeks]
+    out = weeks[0]
+    for w in weeks[1:]:
+        out = out.unionByName(w)
+    return out.select("week_start", *[c for c in out.columns if c != "week_start"])
+
+
+def report_csv_export(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF,
+                      output_root: str | None = None) -> DataFrame:
+    """Write the weekly report as one CSV per country under the period's
+    folder and return every written file read back as text."""
+    audit = week_audit(spark, data_dir, as_of)
+    root = output_root or default_output_root(spark, data_dir)
+    columns = [c for c in one_week(audit.report).columns]
+    paths = report_sink.write_week_reports(spark, root, audit.span.weeks, audit.report)
+    return report_sink.read_country_csv(spark, f"{paths[audit.span.first]}/csv", columns)

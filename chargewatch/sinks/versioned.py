@@ -84,8 +84,12 @@ class VersionedFolder:
         return commits[-1] if commits else None
 
     def current_path(self) -> str | None:
+        """Where the current content lives: its own run folder, or the folder
+        a commit points to (a backfill writes many periods in one run)."""
         cur = self.current()
-        return None if cur is None else self.run_path(cur["run_id"])
+        if cur is None:
+            return None
+        return cur.get("path") or self.run_path(cur["run_id"])
 
     def write(self, write_fn, **note: object) -> str:
         """Run ``write_fn(path)`` into a fresh run folder, then commit it."""
