@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chargewatch.config import WeekSpan
 from chargewatch.functions.columns import delivered_flag, week_start
+
+__all__ = ["billable_attempts", "delivered_flag", "usage_per_user_by_week", "week_start", "with_usage_keys"]
 from chargewatch.schemas import USAGE_KEYS
 
 

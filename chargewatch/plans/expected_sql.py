@@ -68,6 +68,15 @@ DEPENDS: dict[str, list[str]] = {
     "heavy_hitter_msisdns": [],
     "attempt_rollup": [],
     "gateway_delivery_daily": [],
+    "ingest_charge_attempts": [],
+    "invalid_charge_attempts": [],
+    "usage_export": ["usage_per_user"],
+    "snapshot_extract": ["active_subscriptions"],
+    "report_csv_export": ["weekly_billing_report"],
+    "usage_per_user_stream": [],
+    "attempt_volume_hourly_stream": [],
+    "dedup_attempts_stream": [],
+    "incremental_usage_merge": [],
 }
 
 # Statements built from the weekly report of several weeks (no .sql file).

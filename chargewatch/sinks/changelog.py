@@ -1,0 +1,58 @@
+"""A keyed table maintained from streaming updates, exactly once.
+
+A streaming aggregate in ``update`` mode emits, per micro-batch, the full
+current value of every key it changed.  ``ChangelogTable.sink`` is a
+``foreachBatch`` function that stores each batch under its batch id and
+commits it; a batch that was already committed (a restart replaying it) is
+skipped, so nothing is counted twice.  The table's current content is, per
+key, the row of the newest committed batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chargewatch.sinks.versioned import VersionedFolder
+
+BATCH = "_batch_id"
+
+
+class ChangelogTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] | None, schema: StructType):
+        self.spark = spark
+        self.folder = VersionedFolder(spark, path)
+        self.keys = list(keys) if keys is not None else None
+        self.schema = schema
+
+    def _batch_name(self, batch_id: int) -> str:
+        return f"batch-{batch_id:012d}"
+
+    def sink(self, batch: DataFrame, batch_id: int) -> None:
+        name = self._batch_name(batch_id)
+        if any(c["run_id"] == name for c in self.folder.commits()):
+            return
+        batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self.folder.run_path(name))
+        self.folder.commit(name, batch_id=batch_id)
+
+    def read(self) -> DataFrame:
+        """Per key, the newest committed value (all rows when keyless)."""
+        commits = self.folder.commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        parts = None
+        for c in commits:
+            part = self.spark.read.schema(self.schema).parquet(self.folder.run_path(c["run_id"])).withColumn(
+                BATCH, F.lit(c["batch_id"])
+            )
+            parts = part if parts is None else parts.unionByName(part)
+        if self.keys is None:
+            return parts.drop(BATCH)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = parts.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
+            *self.schema.fieldNames()
+        )

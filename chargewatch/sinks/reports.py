@@ -24,6 +24,17 @@ from chargewatch.sinks.versioned import VersionedFolder, new_run_id
 REPORT_ORDER = [*SERVICE_KEY, "total_transactions"]
 _WEEK = timedelta(days=7)
 
+# Texts are written exactly: surrounding spaces kept, '' written as a quoted
+# empty field and NULL as \N, so the two read back apart.
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
+    "multiLine": True,
+}
+
 
 def period_folder(spark: SparkSession, root: str, start, end) -> VersionedFolder:
     return VersionedFolder(spark, f"{root}/reports/{period_label(start, end)}")
@@ -42,7 +53,7 @@ def write_country_csv(report: DataFrame, path: str) -> None:
         .sortWithinPartitions(*REPORT_ORDER)
         .write.mode("errorifexists")
         .partitionBy("country_code")
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
 
@@ -50,7 +61,7 @@ def write_country_csv(report: DataFrame, path: str) -> None:
 def read_country_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """CSV files read back with every column as text."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return spark.read.schema(schema).option("header", True).csv(path).select(*columns)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path).select(*columns)
 
 
 def write_week_reports(
