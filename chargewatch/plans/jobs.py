@@ -17,6 +17,8 @@ from chargewatch.operators import attempts as attempt_ops
 from chargewatch.operators import diagnostics as diag
 from chargewatch.operators import drilldown as drill
 from chargewatch.operators import history as history_ops
+from chargewatch.operators import identity as identity_ops
+from chargewatch.operators import models as model_ops
 from chargewatch.operators import linking
 from chargewatch.operators import report as report_ops
 from chargewatch.operators import rules as rule_ops
@@ -425,3 +427,39 @@ def report_csv_export(spark: SparkSession, data_dir: str, as_of: date = REVIEW_A
     columns = [c for c in one_week(audit.report).columns]
     paths = report_sink.write_week_reports(spark, root, audit.span.weeks, audit.report)
     return report_sink.read_country_csv(spark, f"{paths[audit.span.first]}/csv", columns)
+
+
+# -- identity and models -----------------------------------------------------------
+
+def msisdn_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phones and shared ids connected through subscriptions and attempts."""
+    inputs = AuditInputs.from_dir(spark, data_dir)
+    edges = identity_ops.identity_edges(
+        inputs.mcb_subscription.select("msisdn", "rockman_id"), inputs.charge_attempts.select("msisdn", "rockman_id")
+    )
+    return identity_ops.identity_clusters(edges)
+
+
+# Training weeks of the volume forecast: Mondays 2024-01-01 to 2024-03-18.
+FORECAST_TRAINING = WeekSpan(date(2024, 1, 1), date(2024, 3, 18))
+
+
+def attempt_volume_forecast(spark: SparkSession, data_dir: str, train: WeekSpan = FORECAST_TRAINING) -> DataFrame:
+    """Next week's delivered paid attempts per country and gateway."""
+    return model_ops.forecast_next_week(_attempts(spark, data_dir), train)
+
+
+# Weeks of the zero-charge risk model: features from 2024-01-01 on, training
+# labels from 2024-02-05, scored week 2024-03-25.
+RISK_SPAN = WeekSpan(date(2024, 1, 1), date(2024, 3, 25))
+RISK_TRAIN_FIRST = date(2024, 2, 5)
+
+
+def zero_charge_risk_model(spark: SparkSession, data_dir: str, span: WeekSpan = RISK_SPAN,
+                           train_first: date = RISK_TRAIN_FIRST) -> DataFrame:
+    """Risk that a subscriber active in the last week of ``span`` gets no
+    billable attempt, learned from earlier weeks."""
+    audit = history_audit(spark, data_dir, span)
+    labels = model_ops.weekly_zero_labels(audit.linked_flagged)
+    features = model_ops.risk_features(labels)
+    return model_ops.zero_charge_risk(features, span.last, train_first)
