@@ -7,14 +7,16 @@ retried by phone, and the id ``Unknown`` pairs with every id-less usage row.
 Pairs fan out: usage has more keys than the link, so a subscription can pair
 with several usage rows and a usage row with several subscriptions.
 
-Physical plan.  The per-country keys are one equi-join: keys a country does
-not use are replaced by the constant ``''`` on *both* sides (never NULL,
-which would match nothing).  Each branch is an inner join plus an anti-join
-instead of one left outer join: usage is the hot side (all id-less usage
-shares the id ``Unknown``), and adaptive execution can only split skewed
-partitions of an outer join's preserved side, while it can split either side
-of an inner join.  The anti-join probes *distinct* usage keys, which a
-partial aggregate shrinks before the shuffle.
+Physical plan.  Both branches and all countries are one equi-join on a
+unified key ``(kind, id-or-phone, a, b)``: a subscription has one key, a
+usage row offers two (its id and its phone keys).  Keys a country does not
+link on are the constant ``''`` on *both* sides (never NULL, which would
+match nothing).  The join is an inner join plus an anti-join rather than one
+left outer join: usage is the hot side (all id-less usage shares the id
+``Unknown``), and adaptive execution can split skewed partitions of either
+side of an inner join but only of an outer join's preserved side.  The
+anti-join probes *distinct* usage keys, which a partial aggregate shrinks
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -54,16 +56,48 @@ def phone_link_columns(config: AuditConfig) -> dict[str, Column]:
     return {MASKED_PREFIX + k: _masked(k, config) for k in _link_key_union(config)}
 
 
-def _branch_frames(
-    subs: DataFrame, usage: DataFrame, config: AuditConfig, period: Sequence[str]
-) -> list[tuple[DataFrame, DataFrame, list[str]]]:
+LINK_KEYS = ["_lk_kind", "_lk_main", "_lk_a", "_lk_b"]
+
+
+def _phone_parts(config: AuditConfig) -> tuple[Column, list[Column]]:
     masks = phone_link_columns(config)
-    id_keys = [*period, "country_code", "rockman_id"]
-    phone_keys = [*period, "country_code", *masks]
-    subs_id = subs.where(F.col("rockman_id").isNotNull())
-    subs_phone = subs.where(F.col("rockman_id").isNull()).withColumns(masks)
-    usage_phone = usage.withColumns(masks)
-    return [(subs_id, usage, id_keys), (subs_phone, usage_phone, phone_keys)]
+    main = masks.pop(MASKED_PREFIX + "msisdn")
+    return main, list(masks.values())
+
+
+def subscription_link_key(subs: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
+    """Add the link key: ``('id', id, '', '')`` for a subscription with an id,
+    ``('phone', msisdn, masked keys...)`` otherwise."""
+    main, rest = _phone_parts(config)
+    if len(rest) != len(LINK_KEYS) - 2:
+        raise ValueError("phone links support msisdn plus two optional keys")
+    has_id = F.col("rockman_id").isNotNull()
+    return subs.withColumns(
+        {
+            "_lk_kind": F.when(has_id, F.lit("id")).otherwise(F.lit("phone")),
+            "_lk_main": F.when(has_id, F.col("rockman_id")).otherwise(main),
+            "_lk_a": F.when(has_id, F.lit("")).otherwise(rest[0]),
+            "_lk_b": F.when(has_id, F.lit("")).otherwise(rest[1]),
+        }
+    )
+
+
+def usage_link_probes(usage: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
+    """Each usage row under both keys it can be reached by: its id and its
+    phone keys (two rows per usage row)."""
+    main, rest = _phone_parts(config)
+    probes = F.array(
+        F.struct(F.lit("id").alias("k"), F.col("rockman_id").alias("m"), F.lit("").alias("a"), F.lit("").alias("b")),
+        F.struct(F.lit("phone").alias("k"), main.alias("m"), rest[0].alias("a"), rest[1].alias("b")),
+    )
+    return usage.withColumn("_probe", F.explode(probes)).withColumns(
+        {
+            "_lk_kind": F.col("_probe.k"),
+            "_lk_main": F.col("_probe.m"),
+            "_lk_a": F.col("_probe.a"),
+            "_lk_b": F.col("_probe.b"),
+        }
+    ).drop("_probe")
 
 
 def pair(
@@ -77,17 +111,17 @@ def pair(
 
     ``carry`` maps usage columns to the names they take in the pairs.  Returns
     ``(pairs, unpaired)``: ``pairs`` has the subscription columns plus the
-    carried ones; ``unpaired`` has the subscription columns only.
+    carried ones; ``unpaired`` has the subscription columns only.  Both link
+    branches are one equi-join on the unified key.
     """
     sub_cols = subs.columns
-    pairs = None
-    unpaired = None
-    for s, u, keys in _branch_frames(subs, usage, config, period):
-        u_payload = u.select(*keys, *[F.col(src).alias(dst) for src, dst in carry.items()])
-        joined = u_payload.join(s, keys, "inner").select(*sub_cols, *carry.values())
-        missing = s.join(u.select(*keys).distinct(), keys, "left_anti").select(*sub_cols)
-        pairs = joined if pairs is None else pairs.unionByName(joined)
-        unpaired = missing if unpaired is None else unpaired.unionByName(missing)
+    keys = [*period, "country_code", *LINK_KEYS]
+    keyed = subscription_link_key(subs, config)
+    probes = usage_link_probes(usage, config)
+    payload = probes.select(*keys, *[F.col(src).alias(dst) for src, dst in carry.items()])
+    pairs = payload.join(keyed, keys, "inner").select(*sub_cols, *carry.values())
+    reachable = probes.select(*keys).distinct()
+    unpaired = keyed.join(reachable, keys, "left_anti").select(*sub_cols)
     return pairs, unpaired
 
 

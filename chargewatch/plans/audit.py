@@ -27,10 +27,18 @@ PERIOD = ("week_start",)
 class Audit:
     """The audit of ``span`` over ``inputs``."""
 
-    def __init__(self, inputs: AuditInputs, span: WeekSpan, config: AuditConfig = AuditConfig()):
+    def __init__(self, inputs: AuditInputs, span: WeekSpan, config: AuditConfig = AuditConfig(),
+                 materialize: bool = False):
         self.inputs = inputs
         self.span = span
         self.config = config
+        self.materialize = materialize
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        """With ``materialize``, compute ``df`` once into the shared checkpoint
+        folder: the active set and the usage feed several joins, and the
+        usage comes from the largest input."""
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # -- inputs in the common schemas -------------------------------------
     @cached_property
@@ -57,11 +65,13 @@ class Audit:
     # -- the audit ----------------------------------------------------------
     @cached_property
     def active(self) -> DataFrame:
-        return active_ops.active_subscriptions_by_week(self.subscriptions, self.picked_schedules, self.span, self.config)
+        return self._kept(
+            active_ops.active_subscriptions_by_week(self.subscriptions, self.picked_schedules, self.span, self.config)
+        )
 
     @cached_property
     def usage(self) -> DataFrame:
-        return usage.usage_per_user_by_week(self.inputs.charge_attempts, self.span)
+        return self._kept(usage.usage_per_user_by_week(self.inputs.charge_attempts, self.span))
 
     @cached_property
     def linked_flagged(self) -> DataFrame:

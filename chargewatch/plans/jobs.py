@@ -41,7 +41,7 @@ HISTORY_SPAN = WeekSpan(date(2024, 1, 1), date(2024, 3, 25))
 
 def week_audit(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF,
                config: AuditConfig = AuditConfig()) -> Audit:
-    return Audit(AuditInputs.from_dir(spark, data_dir), WeekSpan.previous_week(as_of), config)
+    return Audit(AuditInputs.from_dir(spark, data_dir), WeekSpan.previous_week(as_of), config, materialize=True)
 
 
 # -- normalized inputs -------------------------------------------------------
@@ -297,7 +297,7 @@ def first_charge_latency(spark: SparkSession, data_dir: str, as_of: date = REVIE
 
 def history_audit(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN,
                   config: AuditConfig = AuditConfig()) -> Audit:
-    return Audit(AuditInputs.from_dir(spark, data_dir), span, config)
+    return Audit(AuditInputs.from_dir(spark, data_dir), span, config, materialize=True)
 
 
 def weekly_report_backfill_rows(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN) -> DataFrame:
@@ -332,7 +332,7 @@ def report_week_over_week(spark: SparkSession, data_dir: str, as_of: date = REVI
     """Per service: the review week's never-charged and active users against the week before."""
     current = WeekSpan.previous_week(as_of).first
     previous = current - timedelta(days=7)
-    audit = Audit(AuditInputs.from_dir(spark, data_dir), WeekSpan(previous, current))
+    audit = Audit(AuditInputs.from_dir(spark, data_dir), WeekSpan(previous, current), materialize=True)
     return history_ops.week_over_week(audit.report, previous, current)
 
 
