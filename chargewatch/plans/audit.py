@@ -19,6 +19,7 @@ from chargewatch.config import AuditConfig, WeekSpan
 from chargewatch.operators import active as active_ops
 from chargewatch.operators import linking, report, rules, schedules, subscriptions, usage
 from chargewatch.schemas import LINKED_COLUMNS, SERVICE_KEY
+from chargewatch.sinks.versioned import materialize
 from chargewatch.sources.tables import AuditInputs
 
 PERIOD = ("week_start",)
@@ -34,11 +35,11 @@ class Audit:
         self.config = config
         self.materialize = materialize
 
-    def _kept(self, df: DataFrame) -> DataFrame:
+    def _kept(self, df: DataFrame, label: str) -> DataFrame:
         """With ``materialize``, compute ``df`` once into the shared checkpoint
         folder: the active set and the usage feed several joins, and the
         usage comes from the largest input."""
-        return df.checkpoint(eager=True) if self.materialize else df
+        return materialize(df, label) if self.materialize else df
 
     # -- inputs in the common schemas -------------------------------------
     @cached_property
@@ -66,12 +67,13 @@ class Audit:
     @cached_property
     def active(self) -> DataFrame:
         return self._kept(
-            active_ops.active_subscriptions_by_week(self.subscriptions, self.picked_schedules, self.span, self.config)
+            active_ops.active_subscriptions_by_week(self.subscriptions, self.picked_schedules, self.span, self.config),
+            "active",
         )
 
     @cached_property
     def usage(self) -> DataFrame:
-        return self._kept(usage.usage_per_user_by_week(self.inputs.charge_attempts, self.span))
+        return self._kept(usage.usage_per_user_by_week(self.inputs.charge_attempts, self.span), "usage")
 
     @cached_property
     def linked_flagged(self) -> DataFrame:

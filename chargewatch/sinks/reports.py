@@ -79,6 +79,8 @@ def write_week_reports(
     is replaced independently and a week without rows is committed empty.
     """
     run_id = new_run_id()
+    if len(weeks) == 1:
+        return {weeks[0]: _write_one_week(spark, root, weeks[0], run_id, report, summary)}
     staging = f"{root}/reports/_staging/run={run_id}"
     report.write.mode("errorifexists").partitionBy("week_start").parquet(f"{staging}/report")
     if summary is not None:
@@ -102,6 +104,21 @@ def write_week_reports(
     return out
 
 
+def _write_one_week(spark: SparkSession, root: str, week, run_id: str, report: DataFrame,
+                    summary: DataFrame | None) -> str:
+    folder = period_folder(spark, root, week, week + _WEEK)
+    path = folder.run_path(run_id)
+    report.where(F.col("week_start") == F.lit(week)).drop("week_start").write.mode("errorifexists").parquet(
+        f"{path}/report"
+    )
+    write_country_csv(spark.read.parquet(f"{path}/report"), f"{path}/csv")
+    if summary is not None:
+        (summary.where(F.col("week_start") == F.lit(week)).drop("week_start")
+         .coalesce(1).write.mode("errorifexists").parquet(f"{path}/summary"))
+    folder.commit(run_id, week_start=week.isoformat())
+    return path
+
+
 def current_week_report(spark: SparkSession, root: str, week) -> DataFrame | None:
     """The committed typed report of one week, or None if never written."""
     path = period_folder(spark, root, week, week + _WEEK).current_path()

@@ -104,3 +104,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, label: str = "intermediate") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared checkpoint
+    folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but in one job instead of
+    two and in a columnar form later reads can prune.  The table is never
+    overwritten; the folder's retention policy removes it.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/chargewatch-materialized/{label}-{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
