@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewatch.config import AuditConfig
+from chargewatch.functions.columns import parse_threshold
 from chargewatch.operators import linking
 from chargewatch.operators.usage import with_usage_keys
 from chargewatch.schemas import SERVICE_KEY, USAGE_KEYS
@@ -285,3 +286,57 @@ def attempt_quantiles(report_services: DataFrame, linked: DataFrame, accuracy: i
         *SERVICE_KEY, "members", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p95")
     )
 
+
+
+def keyword_mismatches(unmatched: DataFrame, active: DataFrame, config: AuditConfig) -> DataFrame:
+    """Unmatched usage whose keyword differs from an id-less active
+    subscriber's with the same phone and platform only by case or
+    surrounding spaces, in countries that link on the keyword.
+
+    One equi-join on (country, phone, platform, normalized keyword) against
+    the distinct subscriber keywords.
+    """
+    countries_without = [cc for cc, keys in config.link_keys.items() if "service_identifier2" not in keys]
+    norm = F.upper(F.trim(F.col("service_identifier2")))
+    subs = (
+        active.where(F.col("rockman_id").isNull() & F.col("msisdn").isNotNull())
+        .where(~F.col("country_code").isin(countries_without) if countries_without else F.lit(True))
+        .select("country_code", "msisdn", "platform", norm.alias("_kw"),
+                F.col("service_identifier2").alias("subscriber_keyword"))
+        .distinct()
+    )
+    usage = unmatched.withColumn("_kw", norm)
+    joined = usage.join(subs, ["country_code", "msisdn", "platform", "_kw"], "inner").where(
+        F.col("service_identifier2") != F.col("subscriber_keyword")
+    )
+    return joined.select(*USAGE_KEYS, "subscriber_keyword", "total_transactions")
+
+
+def rule_sheet_issues(rules: DataFrame) -> DataFrame:
+    """Problems of the typed rule sheet, one row per rule and issue.
+
+    Issues: ``unreadable_minimum`` / ``unreadable_maximum`` (filled in but
+    not a number), ``minimum_above_maximum``, ``repeated_keys`` (another rule
+    of the country has the same four match keys), ``blank_country`` (matches
+    no country) and ``all_wildcard`` (applies only to literal ``*`` values).
+    """
+    keys = ["country_code", "gateway", "operator_code", "service_identifier1", "service_identifier2"]
+    lo = parse_threshold("minimum_expected_transactions")
+    hi = parse_threshold("maximum_expected_transactions")
+    repeated = rules.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    flagged = rules.join(repeated, keys, "left").withColumn("_repeated", F.col("_n").isNotNull())
+    wild = F.lit(True)
+    for k in keys[1:]:
+        wild = wild & (F.col(k) == "*")
+    checks = [
+        ("unreadable_minimum", (F.col("minimum_expected_transactions") != "?") & lo.isNull()),
+        ("unreadable_maximum", (F.col("maximum_expected_transactions") != "?") & hi.isNull()),
+        ("minimum_above_maximum", F.coalesce(lo > hi, F.lit(False))),
+        ("repeated_keys", F.col("_repeated")),
+        ("blank_country", F.col("country_code") == "*"),
+        ("all_wildcard", wild),
+    ]
+    issues = F.filter(
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull()
+    )
+    return flagged.select("rule_order", "country_code", "handled_by", F.explode(issues).alias("issue"))

@@ -77,6 +77,8 @@ DEPENDS: dict[str, list[str]] = {
     "attempt_volume_hourly_stream": [],
     "dedup_attempts_stream": [],
     "incremental_usage_merge": [],
+    "keyword_mismatches": ["unmatched_attempts", "active_subscriptions"],
+    "rule_sheet_issues": ["load_review_rules"],
 }
 
 # Statements built from the weekly report of several weeks (no .sql file).

@@ -463,3 +463,17 @@ def zero_charge_risk_model(spark: SparkSession, data_dir: str, span: WeekSpan =
     labels = model_ops.weekly_zero_labels(audit.linked_flagged)
     features = model_ops.risk_features(labels)
     return model_ops.zero_charge_risk(features, span.last, train_first)
+
+
+# -- rule sheet and keyword checks ---------------------------------------------------
+
+def keyword_mismatches(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Unmatched usage whose keyword differs from a subscriber's only by case or spaces."""
+    audit = week_audit(spark, data_dir, as_of)
+    unmatched = one_week(linking.unpaired_usage(audit.usage, audit.active, audit.config)).select(*USAGE_COLUMNS)
+    return diag.keyword_mismatches(unmatched, one_week(audit.active), audit.config)
+
+
+def rule_sheet_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules with unreadable or inverted thresholds, repeated keys, or that can never match."""
+    return diag.rule_sheet_issues(load_review_rules(spark, data_dir))
