@@ -40,28 +40,56 @@ def late_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
-def retry_bursts(attempts: DataFrame, quiet_gap: str = "30 minutes") -> DataFrame:
-    """Bursts of a subscriber's attempts on one service, split at quiet gaps
-    longer than ``quiet_gap`` (a gap of exactly ``quiet_gap`` continues).
+BURST_KEYS = ["country_code", "msisdn", "platform", "gateway", "operator_code", "service_identifier1",
+              "service_identifier2"]
+
 
-    Uses Spark's session windows: sessions are merged within each input
-    partition before the shuffle, so a test line with a tenth of all
-    attempts reaches its reducer as sessions, not as raw attempts.
+def retry_bursts(attempts: DataFrame, quiet_minutes: int = 30, bucket: str = "hour") -> DataFrame:
+    """Bursts of a subscriber's attempts on one service, split at quiet gaps
+    longer than ``quiet_minutes`` (a gap of exactly that length continues).
+
+    Two phases keep every task bounded even when one key (a test line)
+    holds a tenth of all attempts.  Phase 1 cuts bursts inside each key's
+    time bucket (``bucket`` must be at least the gap), so a task orders at
+    most one bucket of one key.  Phase 2 stitches bursts across bucket
+    edges: only a bucket's first and last burst can continue into a
+    neighbour, so it orders at most two rows per key and bucket -- a number
+    set by the time span, not by the data volume.
     """
-    keys = ["country_code", "msisdn", "platform", "gateway", "operator_code", "service_identifier1",
-            "service_identifier2"]
-    # A session window's end is exclusive; one extra microsecond makes an
-    # attempt exactly ``quiet_gap`` after the previous one join its burst.
-    gap = f"{quiet_gap} 1 microsecond"
-    rows = attempts.where(F.col("timestamp").isNotNull() & F.col("msisdn").isNotNull())
-    bursts = rows.groupBy(*keys, F.session_window("timestamp", gap).alias("_s")).agg(
-        F.min("timestamp").alias("burst_start"),
-        F.max("timestamp").alias("burst_end"),
+    gap = F.expr(f"INTERVAL {quiet_minutes} MINUTES")
+    rows = attempts.where(F.col("timestamp").isNotNull() & F.col("msisdn").isNotNull()).withColumn(
+        "_bucket", F.date_trunc(bucket, "timestamp").cast("timestamp_ntz")
+    )
+    w1 = Window.partitionBy(*BURST_KEYS, "_bucket").orderBy("timestamp")
+    prev = F.lag("timestamp").over(w1)
+    cut = rows.withColumn("_new", F.when(prev.isNull() | ((F.col("timestamp") - prev) > gap), 1).otherwise(0))
+    cut = cut.withColumn("_n", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = cut.groupBy(*BURST_KEYS, "_bucket", "_n").agg(
+        F.min("timestamp").alias("_start"),
+        F.max("timestamp").alias("_end"),
         F.count(F.lit(1)).alias("attempts"),
         F.sum(delivered_flag()).cast("long").alias("delivered"),
     )
+    per_bucket = Window.partitionBy(*BURST_KEYS, "_bucket")
+    pieces = pieces.withColumn(
+        "_edge", (F.col("_n") == F.min("_n").over(per_bucket)) | (F.col("_n") == F.max("_n").over(per_bucket))
+    )
+    inner = pieces.where(~F.col("_edge")).withColumn("_burst", F.col("_start"))
+    w2 = Window.partitionBy(*BURST_KEYS).orderBy("_start")
+    prev_end = F.lag("_end").over(w2)
+    edges = pieces.where(F.col("_edge")).withColumn(
+        "_opens", prev_end.isNull() | ((F.col("_start") - prev_end) > gap)
+    ).withColumn(
+        "_burst", F.max(F.when(F.col("_opens"), F.col("_start"))).over(w2.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    bursts = inner.unionByName(edges.drop("_opens")).groupBy(*BURST_KEYS, "_burst").agg(
+        F.min("_start").alias("burst_start"),
+        F.max("_end").alias("burst_end"),
+        F.sum("attempts").cast("long").alias("attempts"),
+        F.sum("delivered").cast("long").alias("delivered"),
+    )
     return bursts.select(
-        *keys, "burst_start", "burst_end", "attempts", "delivered",
+        *BURST_KEYS, "burst_start", "burst_end", "attempts", "delivered",
         F.when(F.col("delivered") > 0, F.lit("delivered")).otherwise(F.lit("not_delivered")).alias("outcome"),
     )
 
