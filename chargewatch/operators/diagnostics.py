@@ -155,7 +155,9 @@ def billed_inactive(
     ended: DataFrame, usage: DataFrame, config: AuditConfig, period: Sequence[str] = ("week_start",)
 ) -> DataFrame:
     """Ended subscriptions whose paired usage has delivered attempts."""
-    pairs, _ = linking.pair(ended, usage, {"delivered_transactions": "_delivered"}, config, period)
+    pairs = linking.pair_aggregated(
+        ended, usage, [], [F.sum("delivered_transactions").alias("_delivered")], config, period
+    )
     return (
         pairs.groupBy("country_code", "platform", "accountid", "msisdn", "status", "updatedate")
         .agg(F.sum("_delivered").cast("long").alias("delivered_transactions"))
@@ -163,22 +165,20 @@ def billed_inactive(
     )
 
 
-def _attempt_link_keys() -> list[str]:
-    return ["country_code", "rockman_id", "msisdn", "platform", "service_identifier2"]
-
-
 def tariff_mismatches(
     active: DataFrame, attempts_in_week: DataFrame, config: AuditConfig, period: Sequence[str] = ("week_start",)
 ) -> DataFrame:
     """Active subscribers charged at a price other than their schedule's.
 
-    Attempts are first counted per link key and tariff, so the pairing
-    (which fans out) runs over distinct tariffs, not over raw attempts.
+    Attempts are counted per link key and tariff before pairing, so the
+    pairing runs over distinct tariffs, not over raw attempts.
     """
     keyed = with_usage_keys(attempts_in_week)
-    per_tariff = keyed.groupBy(*period, *_attempt_link_keys(), "tariff").agg(F.count(F.lit(1)).alias("_n"))
     subs = active.where(F.col("tariff") != F.lit(-1))
-    pairs, _ = linking.pair(subs, per_tariff, {"tariff": "_charged", "_n": "_n"}, config, period)
+    pairs = linking.pair_aggregated(
+        subs, keyed.withColumnRenamed("tariff", "_charged"), ["_charged"], [F.count(F.lit(1)).alias("_n")],
+        config, period,
+    )
     return (
         pairs.where(F.col("_charged") != F.col("tariff"))
         .groupBy("country_code", "platform", "accountid")
@@ -196,24 +196,23 @@ def first_charge_latency(active: DataFrame, attempts: DataFrame, config: AuditCo
     Attempts are reduced per link key and day to the day's first attempt.
     Days after the sign-up day use that minimum directly; the sign-up day
     itself pairs on (link key, day) against the day's distinct attempt
-    times and keeps those at or after the sign-up time.  No subscription
-    ever meets more than one row per key and day beyond its own first day.
+    times and keeps those at or after the sign-up time.  A subscription thus
+    meets at most one row per key and day, plus one day of attempt times.
     """
     good = with_usage_keys(
         attempts.where(
             (F.col("dnstatus") == "Delivered") & (F.col("tariff") > 0) & F.col("timestamp").isNotNull()
         )
     ).withColumn("_day", F.to_date("timestamp"))
-    keys = _attempt_link_keys()
-    daily = good.groupBy(*keys, "_day").agg(F.min("timestamp").alias("_first"))
-    same_day = good.select(*keys, "_day", F.col("timestamp").alias("_first")).distinct()
     subs = active.select("country_code", "platform", "accountid", "createdate", "msisdn", "rockman_id",
                          "service_identifier2")
-    later, _ = linking.pair(subs, daily, {"_day": "_day", "_first": "_first"}, config, period=())
+    later = linking.pair_aggregated(subs, good, ["_day"], [F.min("timestamp").alias("_first")], config, period=())
     later = later.where(F.col("_day") > F.to_date("createdate"))
     subs_day = subs.withColumn("_day", F.to_date("createdate"))
-    first_day, _ = linking.pair(subs_day, same_day, {"_first": "_first"}, config, period=("_day",))
-    first_day = first_day.where(F.col("_first") >= F.col("createdate"))
+    first_day = linking.pair_aggregated(
+        subs_day, good.withColumnRenamed("timestamp", "_first"), ["_first"], [F.count(F.lit(1)).alias("_n")],
+        config, period=("_day",),
+    ).where(F.col("_first") >= F.col("createdate"))
     cols = ["country_code", "platform", "accountid", "createdate", "_first"]
     firsts = later.select(*cols).unionByName(first_day.select(*cols))
     best = firsts.groupBy("country_code", "platform", "accountid").agg(F.min("_first").alias("first_delivered_at"))

@@ -125,6 +125,28 @@ def pair(
     return pairs, unpaired
 
 
+def pair_aggregated(
+    subs: DataFrame,
+    rows: DataFrame,
+    group_cols: Sequence[str],
+    aggs: Sequence[Column],
+    config: AuditConfig = AuditConfig(),
+    period: Sequence[str] = ("week_start",),
+) -> DataFrame:
+    """Subscriptions paired with ``rows`` aggregated per link key.
+
+    For results that only sum or reduce over a subscription's pairs, the
+    rows are first aggregated per probe key (plus ``group_cols``): all rows
+    reachable by the id ``Unknown`` in a country become one row per group
+    value instead of one per phone, so the hot key never fans out.
+    """
+    keys = [*period, "country_code", *LINK_KEYS]
+    probes = usage_link_probes(rows, config).groupBy(*keys, *group_cols).agg(*aggs)
+    names = [c for c in probes.columns if c not in keys]
+    keyed = subscription_link_key(subs, config)
+    return probes.join(keyed, keys, "inner").select(*subs.columns, *names)
+
+
 def unpaired_usage(
     usage: DataFrame,
     subs: DataFrame,
