@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chargewatch.config import WeekSpan
 from chargewatch.functions.columns import week_start
+from chargewatch.schemas import SERVICE_KEY
 
 # Window lengths, in weeks, the forecast may average over; 0 means every
 # training week.
@@ -73,7 +74,9 @@ def weekly_zero_labels(linked_flagged: DataFrame) -> DataFrame:
     """Per week and active subscription: 1 when none of its links had a
     billable attempt, plus its attempt total."""
     keys = ["week_start", "country_code", "platform", "accountid"]
+    service = [k for k in SERVICE_KEY if k not in keys]
     return linked_flagged.groupBy(*keys).agg(
+        *[F.first(k).alias(f"_svc_{k}") for k in service],
         F.sum("total_transactions").cast("long").alias("attempts"),
         F.max(F.col("_paired").cast("int")).alias("paired"),
         F.first("frequency").alias("frequency"),
@@ -82,8 +85,20 @@ def weekly_zero_labels(linked_flagged: DataFrame) -> DataFrame:
     ).withColumn("zero", (F.col("attempts") == 0).cast("int"))
 
 
+def _service_zero_last_week(labels: DataFrame) -> DataFrame:
+    """Per week and service: the share of its subscribers never charged in
+    the week before (joined on the following week)."""
+    svc = ["country_code", *[c for c in labels.columns if c.startswith("_svc_")]]
+    per = labels.groupBy("week_start", *svc).agg(F.avg("zero").alias("svc_last_zero"))
+    return per.withColumn("week_start", F.date_add(F.col("week_start"), 7)), svc
+
+
 def risk_features(labels: DataFrame, history_weeks: int = 4) -> DataFrame:
     """Features of each (week, subscription) from earlier weeks only."""
+    svc_last, svc_keys = _service_zero_last_week(labels)
+    labels = labels.join(svc_last, ["week_start", *svc_keys], "left").withColumn(
+        "svc_last_zero", F.coalesce(F.col("svc_last_zero"), F.lit(-1.0))
+    )
     sub = Window.partitionBy("country_code", "platform", "accountid")
     day = F.datediff(F.col("week_start"), F.lit("1970-01-05").cast("date"))
     prev = sub.orderBy(day).rangeBetween(-7 * history_weeks, -7)
@@ -102,7 +117,7 @@ def risk_features(labels: DataFrame, history_weeks: int = 4) -> DataFrame:
 
 
 NUMERIC_FEATURES = ["prev_weeks", "prev_zero_rate", "prev_attempts", "last_zero", "last_paired", "freq",
-                    "tariff", "has_id_d"]
+                    "tariff", "has_id_d", "svc_last_zero"]
 CATEGORICAL_FEATURES = ["country_code", "platform"]
 
 
