@@ -23,12 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITS = "_commits"
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+def configured_root(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
+def work_root(spark: SparkSession) -> str:
+    root = configured_root(spark)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    return root.rstrip("/")
+    return root
 
 
 def dataset_tag(data_dir: str) -> str:
@@ -112,9 +117,13 @@ def materialize(df: DataFrame, label: str = "intermediate") -> DataFrame:
 
     This cuts the lineage like ``checkpoint()``, but in one job instead of
     two and in a columnar form later reads can prune.  The table is never
-    overwritten; the folder's retention policy removes it.
+    overwritten; the folder's retention policy removes it.  Without a
+    checkpoint folder ``df`` is returned as it is (recomputed where used).
     """
     spark = df.sparkSession
-    path = f"{work_root(spark)}/chargewatch-materialized/{label}-{new_run_id()}"
+    root = configured_root(spark)
+    if root is None:
+        return df
+    path = f"{root}/chargewatch-materialized/{label}-{new_run_id()}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -140,3 +140,20 @@ def test_rules_csv_round_trip(spark, sf_small, scratch):
     sheet.orderBy("rule_order").drop("rule_order").coalesce(1).write.option("header", True).csv(no_order)
     derived = read_rules_csv(spark, no_order).orderBy("rule_order").select("gateway").collect()
     assert derived == sheet.orderBy("rule_order").select("gateway").collect()
+
+
+def test_pivot_equals_long_report(spark, sf_small):
+    long_rows = jobs.weekly_billing_report(spark, sf_small).collect()
+    wide = jobs.histogram_pivot(spark, sf_small)
+    buckets = sorted(int(c[4:]) for c in wide.columns if c.startswith("trx_"))
+    assert buckets[0] == 0 and buckets == sorted({r.total_transactions for r in long_rows} | {0})
+    want = {}
+    for r in long_rows:
+        want.setdefault(tuple(r[:12]), {})[r.total_transactions] = r.users
+    got = {}
+    for r in wide.collect():
+        got[tuple(r[:12])] = {b: r[f"trx_{b}"] for b in buckets if r[f"trx_{b}"] or b == 0}
+    assert got == {k: {b: v.get(b, 0) for b in v} | {0: v.get(0, 0)} for k, v in want.items()}
+    fixed = jobs.histogram_pivot(spark, sf_small, buckets=buckets[:1])
+    with pytest.raises(Exception):
+        fixed.collect()
