@@ -41,7 +41,7 @@ def link_quality_summary(pair_counts: DataFrame) -> DataFrame:
 def rockman_id_collisions(active: DataFrame) -> DataFrame:
     """Ids carried by two or more active subscriptions of a country.
 
-    The id list is the contract of this check; it is gathered per id group
+    The id list is what this check reports; it is gathered per id group
     after a partial count, so only colliding groups are collected.
     """
     withid = active.where(F.col("rockman_id").isNotNull())
