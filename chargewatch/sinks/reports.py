@@ -11,6 +11,7 @@ week's folder separately, so rerunning one week replaces only that week.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from chargewatch.sinks.versioned import VersionedFolder, new_run_id
 
 REPORT_ORDER = [*SERVICE_KEY, "total_transactions"]
 _WEEK = timedelta(days=7)
+MAX_CONCURRENT_WEEKS = 8
 
 # Texts are written exactly: surrounding spaces kept, '' written as a quoted
 # empty field and NULL as \N, so the two read back apart.
@@ -89,19 +91,12 @@ def write_week_reports(
     staged_summary = (
         None if summary is None else spark.read.schema(summary.schema).parquet(f"{staging}/summary")
     )
-    out = {}
-    for week in weeks:
-        folder = period_folder(spark, root, week, week + _WEEK)
-        path = folder.run_path(run_id)
-        this = staged.where(F.col("week_start") == F.lit(week)).drop("week_start")
-        this.write.mode("errorifexists").parquet(f"{path}/report")
-        write_country_csv(spark.read.parquet(f"{path}/report"), f"{path}/csv")
-        if staged_summary is not None:
-            (staged_summary.where(F.col("week_start") == F.lit(week)).drop("week_start")
-             .coalesce(1).write.mode("errorifexists").parquet(f"{path}/summary"))
-        folder.commit(run_id, week_start=week.isoformat())
-        out[week] = path
-    return out
+    # Weeks are independent; their small writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WEEKS, len(weeks))) as pool:
+        paths = list(pool.map(
+            lambda week: _write_one_week(spark, root, week, run_id, staged, staged_summary), weeks
+        ))
+    return dict(zip(weeks, paths))
 
 
 def _write_one_week(spark: SparkSession, root: str, week, run_id: str, report: DataFrame,
