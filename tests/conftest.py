@@ -24,8 +24,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # spark.checkpoint.dir cannot change at runtime; a session without it
+    # gets a context checkpoint folder, which the library falls back to.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="chargewatch-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chargewatch-tests-"))
     yield session
 
 
