@@ -7,6 +7,7 @@ the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from chargewatch.plans.jobs import REVIEW_AS_OF, week_audit
 from chargewatch.schemas import ACTIVE_COLUMNS, USAGE_COLUMNS, USAGE_KEYS
 from chargewatch.sinks.changelog import ChangelogTable
 from chargewatch.sinks.storage import AttemptTable, SnapshotStore, write_sorted
-from chargewatch.sinks.versioned import VersionedFolder, default_output_root, new_run_id
+from chargewatch.sinks.versioned import VersionedFolder, configured_root, default_output_root, new_run_id
 from chargewatch.sources.tables import AuditInputs, table_path
 from chargewatch.streaming import attempts as feed
 
@@ -125,8 +126,15 @@ def dedup_attempts_stream(spark: SparkSession, data_dir: str, output_root: str |
 
 # -- incremental merge ----------------------------------------------------------------
 
+def _ntz(day: date):
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def _usage_of_days(attempts: DataFrame, days: list[date]) -> DataFrame:
-    rows = attempts.where(F.to_date("received_at").isin(days))
+    # The range on received_at reaches the Parquet scan (row groups outside
+    # the days are skipped); the date test keeps exactly the listed days.
+    in_range = (F.col("received_at") >= _ntz(min(days))) & (F.col("received_at") < _ntz(max(days) + timedelta(days=1)))
+    rows = attempts.where(in_range & F.to_date("received_at").isin(days))
     rows = rows.where(F.col("timestamp").isNotNull() & (F.col("tariff") > 0))
     return usage_ops.with_usage_keys(rows.withColumn("week_start", usage_ops.week_start("timestamp")))
 
@@ -139,17 +147,18 @@ def merge_usage_days(spark: SparkSession, folder: VersionedFolder, attempts: Dat
     records the merged days and the weeks it replaced, so merging a day
     again is a no-op.
     """
-    done = {d for c in folder.commits() for d in c.get("days", [])}
+    commits = folder.commits()
+    done = {d for c in commits for d in c.get("days", [])}
     days = [d for d in days if d.isoformat() not in done]
     if not days:
         return
     keys = ["week_start", *USAGE_KEYS]
-    batch = _usage_of_days(attempts, days).groupBy(*keys).agg(
+    counts = _usage_of_days(attempts, days).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum(usage_ops.delivered_flag()).cast("long").alias("delivered_transactions"),
     )
-    weeks = sorted(r[0] for r in batch.select("week_start").distinct().collect())
-    current = current_usage_table(spark, folder, weeks)
+    batch, weeks = _stored_by_week(spark, counts)
+    current = current_usage_table(spark, folder, weeks, commits)
     merged = (
         batch.unionByName(current)
         .groupBy(*keys)
@@ -163,6 +172,28 @@ def merge_usage_days(spark: SparkSession, folder: VersionedFolder, attempts: Dat
     folder.commit(run_id, days=[d.isoformat() for d in days], weeks=[w.isoformat() for w in weeks])
 
 
+def _stored_by_week(spark: SparkSession, counts: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The batch's counts and the weeks they touch.
+
+    With a checkpoint folder the counts are written once, partitioned by
+    week, and the weeks are read off the written folder names (a listing,
+    no Spark job); the merge then reads the stored counts instead of
+    scanning the attempts a second time.  Without one the weeks are
+    collected and the counts recomputed by the merge.
+    """
+    root = configured_root(spark)
+    if root is None:
+        return counts, sorted(r[0] for r in counts.select("week_start").distinct().collect())
+    path = f"{root}/chargewatch-materialized/usage-batch-{new_run_id()}"
+    counts.write.mode("errorifexists").partitionBy("week_start").parquet(path)
+    files = spark.read.schema(counts.schema).parquet(path).inputFiles()
+    weeks = sorted({date.fromisoformat(m.group(1)) for f in files if (m := _WEEK_DIR.search(f))})
+    return spark.read.schema(counts.schema).parquet(path), weeks
+
+
+_WEEK_DIR = re.compile(r"/week_start=(\d{4}-\d{2}-\d{2})/")
+
+
 USAGE_TABLE_SCHEMA = (
     "country_code string, rockman_id string, msisdn string, gateway string, operator_code string, "
     "service_identifier1 string, service_identifier2 string, platform string, "
@@ -170,10 +201,11 @@ USAGE_TABLE_SCHEMA = (
 )
 
 
-def current_usage_table(spark: SparkSession, folder: VersionedFolder, weeks: list[date] | None = None) -> DataFrame:
+def current_usage_table(spark: SparkSession, folder: VersionedFolder, weeks: list[date] | None = None,
+                        commits: list[dict] | None = None) -> DataFrame:
     """The merged table: each week read from the newest commit that wrote it."""
     latest: dict[str, str] = {}
-    for c in folder.commits():
+    for c in folder.commits() if commits is None else commits:
         for w in c.get("weeks", []):
             latest[w] = c["run_id"]
     if weeks is not None:
