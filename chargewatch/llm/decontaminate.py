@@ -171,6 +171,13 @@ def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark window."""
+    hit = contaminated_words(docs, items).where("n_hit > 0").select("doc_id", "text_key").distinct()
+    same = docs["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(docs["text"]) == hit["text_key"])
+    return docs.join(hit, same, "left_anti")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark overlap of the ``documents`` table: counts, the items found and a verdict."""
     found = contaminated_words(

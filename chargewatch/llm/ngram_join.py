@@ -261,3 +261,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of the ``documents`` table."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` without near duplicates: of each component the smallest ``doc_id`` stays.
+
+    Rows that share a ``doc_id`` are one document and stay or go together; rows
+    without one stay.
+    """
+    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
