@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chargewatch.llm.bitmaps import bitmap, has
 from chargewatch.llm.words import RangeHash, TextSlice, grams, runs, slices, table
 from chargewatch.sinks.versioned import materialize
 
@@ -32,7 +33,6 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 # Digits, letters and everything beyond ASCII; upper case counts as lower case.
 WORD_BYTES = table(bytes(range(0x30, 0x3A)) + bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100)))
-BITMAP_BITS = 24
 
 
 def word_hashes(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -85,26 +85,9 @@ def _windows(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(read, "length int, window long, prints long, item_id string")
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """One bit per possible value of a fingerprint's low bits; at most 2**24 bits reach the driver."""
-    low = F.col("prints").bitwiseAND((1 << BITMAP_BITS) - 1)
-    words = windows.groupBy(F.shiftright(low, 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(prints & 63 AS INT))")).alias("bits")
-    )
-    out = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    for at, bits in words.collect():
-        out[at] = np.uint64(bits & 0xFFFFFFFFFFFFFFFF)
-    return out
-
-
-def _has(bitmap: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    at = (prints & np.uint64((1 << BITMAP_BITS) - 1)) >> np.uint64(6)
-    return (bitmap[at.astype(np.int64)] >> (prints & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _hits(docs: DataFrame, bitmap: np.ndarray, lengths: list[int]) -> DataFrame:
+def _hits(docs: DataFrame, known: np.ndarray, lengths: list[int]) -> DataFrame:
     """A row per document (``n_words``) and one per window worth comparing (``length``, ``window``, ``first``)."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,10 +98,10 @@ def _hits(docs: DataFrame, bitmap: np.ndarray, lengths: list[int]) -> DataFrame:
                 for length in lengths:
                     found, first = grams(hashes, bounds, length)
                     if length < WINDOW_WORDS:
-                        near = _has(shared.value, found)
+                        near = has(shared.value, found)
                     else:
                         kept, at = winnow(hashes, bounds)
-                        at = at[_has(shared.value, kept)]
+                        at = at[has(shared.value, kept)]
                         # All windows that contain the gram start up to 5 words before it.
                         around = (at[:, None] - np.arange(WINDOW_WORDS - GRAM_WORDS + 1)).ravel()
                         near = np.isin(first, around)
@@ -150,7 +133,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = materialize(_windows(items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), "text"))
                           .distinct(), "benchmark-windows")
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
-    read = materialize(_hits(docs, _bitmap(windows), lengths), "document-windows")
+    read = materialize(_hits(docs, bitmap(windows, "prints"), lengths), "document-windows")
     texts = read.where(F.col("n_words").isNotNull()).select("doc_id", "text_key", "n_words")
     found = read.where(F.col("window").isNotNull()).select("doc_id", "text_key", "length", "window", "first")
     key = ["doc_id", "text_key"]
