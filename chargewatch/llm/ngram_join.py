@@ -16,7 +16,7 @@ Scalable Distributed Set Similarity Joins for Big Data Analytics", 2017):
    per pair.
 
 Groups of near copies are not compared pair by pair.  Each set is first
-compared with one hub per leading shingle; only pairs that these links leave in
+compared with few hubs per leading shingle; only pairs that these links leave in
 different components are compared afterwards, so no link between components is
 missed.  Documents with equal sets are one node.
 """
@@ -39,6 +39,10 @@ MIN_PERCENT = 75
 # Share of a set that is looked at beyond the shortest prefix when candidates are chosen.
 EXTRA_PREFIX = 0.15
 FRAGMENTS = 8
+# Logarithm of the ratio of sizes that share a hub.
+HUB_SPAN = 0.1
+# 64-bit words of a set's sketch, which has a bit for the hash of each member.
+SKETCH_WORDS = 4
 
 
 def shingle_sets(part: TextSlice, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +73,7 @@ def shingle_sets(part: TextSlice, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
 
 
 def _with_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and the set itself."""
+    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``sketch`` and the set itself."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,16 +82,20 @@ def _with_sets(docs: DataFrame) -> DataFrame:
                 ids = batch.column("doc_id").slice(part.first, len(part))
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets ^ np.uint64(1)), dtype=np.uint64)])
                 more = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets ^ np.uint64(2)), dtype=np.uint64)])
+                text = np.repeat(np.arange(len(part)), np.diff(bounds))
+                sketch = np.zeros((len(part), SKETCH_WORDS), np.uint64)
+                np.bitwise_or.at(sketch, (text, (sets >> np.uint64(6)) % np.uint64(SKETCH_WORDS)), np.uint64(1) << (sets & np.uint64(63)))
                 key = np.stack([np.diff(x[bounds]) for x in (sums, more)], axis=1).tobytes()
                 yield pa.record_batch({
                     "doc_id": ids,
                     "n_shingles": pa.array(np.diff(bounds), pa.int64()),
                     "set_key": pa.Array.from_buffers(pa.binary(16), len(part), [None, pa.py_buffer(key)]).cast(pa.binary()),
+                    "sketch": pa.array(list(sketch.view(np.int64)), pa.list_(pa.int64())),
                     "shingles": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(sets.view(np.int64))),
                 })
 
     return docs.select("doc_id", "text").mapInArrow(
-        read, "doc_id long, n_shingles long, set_key binary, shingles array<long>"
+        read, "doc_id long, n_shingles long, set_key binary, sketch array<long>, shingles array<long>"
     )
 
 
@@ -172,13 +180,20 @@ def candidates(docs: DataFrame, fragments: int | None = None) -> DataFrame:
     return summed.select("doc_id", "n_shingles", (F.col("shared") >= F.greatest(F.lit(1), least)).alias("near"))
 
 
+def _sketches_agree() -> Column:
+    """Whether two sets can link by their sketches: each differing bit is a member that only one has."""
+    apart = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
+    return (100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * (F.col("size_a") + F.col("size_b"))
+
+
 def _needed(size: Column) -> Column:
     return F.ceil(size * MIN_PERCENT / 100)
 
 
 def leading_shingles(sets: DataFrame) -> DataFrame:
-    """``shingle``, ``node``, ``size`` for the shared shingles among the first of
-    each set, ordered from rare to common, that any linked set must also have."""
+    """``shingle``, ``node``, ``size`` and ``left`` for the shared shingles among the
+    first of each set, ordered from rare to common, that any linked set must also
+    have; ``left`` counts the set's shingles from this one on."""
     tokens = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     common = materialize(tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "shingle-counts")
     shared = tokens.join(common, "shingle").groupBy("node", "size").agg(
@@ -187,8 +202,14 @@ def leading_shingles(sets: DataFrame) -> DataFrame:
     # Shingles of one set alone come first in the order and cannot be met elsewhere.
     length = F.col("size") - _needed(F.col("size")) + 1 - (F.col("size") - F.size("shared"))
     return shared.where(length > 0).select(
-        "node", "size", F.explode(F.slice("shared", F.lit(1), length.cast("int"))).alias("s")
-    ).select("node", "size", F.col("s.shingle").alias("shingle"))
+        "node", "size", F.size("shared").alias("n"), F.posexplode(F.slice("shared", F.lit(1), length.cast("int"))).alias("at", "s")
+    ).select("node", "size", F.col("s.shingle").alias("shingle"), (F.col("n") - F.col("at")).alias("left"))
+
+
+def _can_link(a: str, b: str) -> Column:
+    """Whether two sets can link if this is the first shingle that they share."""
+    most = F.least(f"left_{a}", f"left_{b}")
+    return (100 + MIN_PERCENT) * most >= MIN_PERCENT * (F.col(f"size_{a}") + F.col(f"size_{b}"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -229,13 +250,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = materialize(members.groupBy("set_key").agg(F.min("doc_id").alias("node")), "shingle-nodes")
     same = members.select("doc_id", "set_key").join(nodes, "set_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     sets = members.join(nodes, (members["doc_id"] == nodes["node"]) & (members["set_key"] == nodes["set_key"])).select(
-        "node", F.col("n_shingles").alias("size"), "shingles").dropDuplicates(["node", "size"])
+        "node", F.col("n_shingles").alias("size"), "sketch", "shingles").dropDuplicates(["node", "size"])
     sets = materialize(sets, "distinct-sets")
 
     leading = materialize(leading_shingles(sets), "leading-shingles")
-    hubs = leading.groupBy("shingle").agg(F.min_by("node", F.struct("size", "node")).alias("b"), F.count(F.lit(1)).alias("n"))
-    pairs = leading.join(hubs.where("n > 1"), "shingle").where(F.col("node") != F.col("b"))
-    pairs = materialize(pairs.select(F.col("node").alias("a"), "b").distinct(), "hub-pairs")
+    # A hub for each shingle and range of sizes; sets meet that of their own range and of the next.
+    span = F.floor(F.log(F.col("size").cast("double")) / HUB_SPAN)
+    hubs = leading.groupBy("shingle", span.alias("span")).agg(F.min("node").alias("b"))
+    spans = leading.select("shingle", F.col("node").alias("a"), F.explode(F.array(span, span + 1)).alias("span"))
+    pairs = spans.join(hubs, ["shingle", "span"]).where(F.col("a") != F.col("b"))
+    pairs = materialize(pairs.select("a", "b").distinct(), "hub-pairs")
     links = materialize(linked(pairs, sets), "hub-links")
 
     reached = connected_components(links).withColumnRenamed("component", "group")
@@ -243,12 +267,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = materialize(placed, "placed-shingles")
     split = materialize(placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                         .where("low < high").select("shingle"), "split-shingles")
-    open_ = materialize(placed.join(split, "shingle", "left_semi"), "open-shingles")
-    a, b = (open_.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "group")]) for x in "ab")
-    rest = a.join(b, "shingle").where(
-        (F.col("group_a") < F.col("group_b"))
-        & (100 * F.least("size_a", "size_b") >= MIN_PERCENT * F.greatest("size_a", "size_b"))
-    )
+    open_ = materialize(placed.join(split, "shingle", "left_semi").join(sets.select("node", "sketch"), "node"), "open-shingles")
+    a, b = (open_.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "left", "group", "sketch")]) for x in "ab")
+    possible = (F.col("group_a") < F.col("group_b")) & _can_link("a", "b") & _sketches_agree()
+    rest = a.join(b, "shingle").where(possible)
     rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     links = links.unionByName(linked(materialize(rest, "open-pairs"), sets)).unionByName(same)
 
