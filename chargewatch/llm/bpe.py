@@ -29,11 +29,11 @@ MEAN_CHUNK_BYTES = 2
 # Chunks that a worker remembers before it forgets those that never came back.
 KEPT_CHUNKS = 1_000_000
 
-_STOPS = table(b".,;:!?|")
+_STOPS = table(b".,;:!?")
 _LETTERS = table(bytes(range(65, 91)) + bytes(range(97, 123)))
 # Left and right of a break.
 _PROBES = [(a, gap + b) for a, b in (("of the", "end."), ("it's", "12"), ("été", "'s"), ("a,", ", b")) for gap in (" ", "\n", "  \t")]
-_PROBES += [(a, stop + b) for a in ("end", "it's", "A") for stop in ".,;:!?|" for b in ("", " to", "b", "'s", "..")]
+_PROBES += [(a, stop + b) for a in ("end", "it's", "A") for stop in ".,;:!?" for b in ("", " to", "b", "'s", "..")]
 # Stands between chunks that are encoded in one call.
 _MARK = "\x01"
 _CHUNKS_PER_CALL = 256
@@ -54,6 +54,8 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.has_breaks = all(self._ids(a + b) == self._ids(a) + self._ids(b) for a, b in _PROBES)
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.has_breaks &= not set(special) & set(" \t\n.,;:!?")
         self.folds_case = all(self._ids(chr(i)) == self._ids(chr(i + 32)) for i in range(65, 91))
         self.mark = self._ids(_MARK)
         self.tokens = np.full(self.tokenizer.get_vocab_size(with_added_tokens=True), None, object)
