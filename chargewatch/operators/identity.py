@@ -1,11 +1,6 @@
 """Identity clusters: phones and shared subscription ids joined by use.
 
-Connected components by iterative minimum-label propagation with pointer
-jumping, all as DataFrame joins and aggregates: each round a node takes the
-smallest label among itself and its neighbours, then the label of its
-label.  Rounds grow with the logarithm of the component diameter; each
-round's labels are checkpointed to the shared checkpoint folder so the plan
-stays short and a lost executor recomputes one round, not all of them.
+A cluster is a connected component, named after its smallest node.
 """
 
 from __future__ import annotations
@@ -13,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargewatch.operators.components import connected_components
+
 
 def identity_edges(*sources: DataFrame) -> DataFrame:
     """Distinct phone--id edges from frames with ``msisdn`` and ``rockman_id``.
@@ -36,39 +33,7 @@ def identity_edges(*sources: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, cluster)`` where cluster is the smallest node of the component."""
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = both.checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        neigh = (
-            both.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("label").alias("nmin"))
-        )
-        step = labels.join(neigh.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nmin"), F.col("label"))).alias("label")
-        )
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def identity_clusters(edges: DataFrame) -> DataFrame:
-    comp = connected_components(edges)
+    comp = connected_components(edges).withColumnRenamed("component", "cluster")
     sizes = comp.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "cluster").select("node", "cluster", "cluster_size")

@@ -31,6 +31,16 @@ def weekly_delivered_counts(attempts: DataFrame, first: date, last: date) -> Dat
     )
 
 
+def _join_groups(left: DataFrame, right: DataFrame, value: str, *more: str) -> DataFrame:
+    """``left`` with ``value`` of the same group in ``right``; a NULL gateway is a group."""
+    keys = ["country_code", "gateway", *more]
+    right = right.select(*[F.col(k).alias(f"_{k}") for k in keys], value)
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return left.join(right, same, "left").select(*left.columns, value)
+
+
 def forecast_next_week(attempts: DataFrame, train: WeekSpan, backtest_weeks: int = 4) -> DataFrame:
     """Forecast per (country, gateway) for the week after ``train``.
 
@@ -46,7 +56,7 @@ def forecast_next_week(attempts: DataFrame, train: WeekSpan, backtest_weeks: int
     grid = groups.withColumn(
         "week_start", F.explode(F.sequence(F.lit(train.first), F.lit(train.last), F.expr("INTERVAL 7 DAYS")))
     )
-    dense = grid.join(training, ["country_code", "gateway", "week_start"], "left").withColumn(
+    dense = _join_groups(grid, training, "n", "week_start").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("double")
     ).withColumn("i", (F.datediff(F.col("week_start"), F.lit(train.first)) / 7).cast("int"))
     n_weeks = len(train.weeks)
@@ -62,7 +72,7 @@ def forecast_next_week(attempts: DataFrame, train: WeekSpan, backtest_weeks: int
     recent = dense.where(F.col("i") >= (n_weeks - k if k else 0))
     forecast = recent.groupBy("country_code", "gateway").agg((F.sum("n") / F.lit(k or n_weeks)).alias("forecast"))
     actual = counts.where(F.col("week_start") == F.lit(target)).select("country_code", "gateway", F.col("n").alias("actual"))
-    return forecast.join(actual, ["country_code", "gateway"], "left").select(
+    return _join_groups(forecast, actual, "actual").select(
         "country_code",
         "gateway",
         F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast"),

@@ -157,23 +157,3 @@ def report_pivot(report: DataFrame, buckets: Sequence[int], period: Sequence[str
     return wide.select(
         *keys, *[F.coalesce(F.col(str(b)), F.lit(0)).cast("long").alias(f"trx_{b}") for b in buckets]
     )
-
-
-def reviewer_label(name: str) -> str:
-    """A column name as the review sheet shows it: first letter upper-case,
-    the rest lower-case, ``_`` as a space and ``dns`` as ``DNs``."""
-    return name.capitalize().replace("_", " ").replace(" dns", " DNs")
-
-
-# Headers of the two computed columns of the review sheet.
-REVIEW_HEADERS = {"users_without": "Users without transactions", "users_with": "Users with transactions"}
-
-
-def review_sheet(view: DataFrame, first_labelled: str = "handled_by") -> DataFrame:
-    """The workbook view with the review sheet's headers: the service keys
-    keep their names, the columns from ``first_labelled`` on get readable
-    labels."""
-    cols = view.columns
-    start = cols.index(first_labelled) if first_labelled in cols else len(cols)
-    renamed = {c: REVIEW_HEADERS.get(c, reviewer_label(c)) for c in cols[start:]}
-    return view.withColumnsRenamed(renamed)

@@ -186,7 +186,8 @@ def rule_match_candidates(services: DataFrame, rules: DataFrame) -> DataFrame:
 
 def rule_coverage(services: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: services it applies to and services it wins."""
-    matches = rule_match_candidates(services, rules)
+    # A rule of wildcards only is reported as never applying.
+    matches = rule_match_candidates(services, rules).join(rules.where(_fixed_mask() > 0).select("rule_order"), "rule_order")
     counts = matches.groupBy("rule_order").agg(
         F.count(F.lit(1)).alias("applies_to"),
         F.sum(F.col("chosen").cast("long")).alias("wins"),

@@ -7,8 +7,7 @@ the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import re
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +16,14 @@ from chargewatch.operators import usage as usage_ops
 from chargewatch.plans.audit import one_week
 from chargewatch.plans.jobs import REVIEW_AS_OF, week_audit
 from chargewatch.schemas import ACTIVE_COLUMNS, USAGE_COLUMNS, USAGE_KEYS
-from chargewatch.sinks.changelog import ChangelogTable
-from chargewatch.sinks.storage import AttemptTable, SnapshotStore, write_sorted
-from chargewatch.sinks.versioned import VersionedFolder, configured_root, default_output_root, new_run_id
+from chargewatch.sinks.batches import BatchTable
+from chargewatch.sinks.storage import AttemptTable, SnapshotStore, check_attempts, write_sorted
+from chargewatch.sinks.versioned import VersionedFolder, default_output_root, new_run_id
 from chargewatch.sources.tables import AuditInputs, table_path
 from chargewatch.streaming import attempts as feed
 
 # Bumped when a stream's state layout changes, so old checkpoints are not reused.
-STREAM_VERSION = "v1"
+STREAM_VERSION = "v2"
 
 
 def _root(spark: SparkSession, data_dir: str, output_root: str | None) -> str:
@@ -45,30 +44,27 @@ def snapshot_extract(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS
     store = SnapshotStore(spark, _root(spark, data_dir, output_root))
     period = audit.span.label()
     countries = [r[0] for r in audit.countries.collect()]
-    store.load("picked_schedules", period, lambda: audit.picked_schedules, countries, refresh)
-    store.load("usage_per_user", period, lambda: one_week(audit.usage).select(*USAGE_COLUMNS), countries, refresh)
-    return store.load(
-        "active_subscriptions", period, lambda: one_week(audit.active).select(*ACTIVE_COLUMNS), countries, refresh
-    )
+    extracts = {
+        "picked_schedules": lambda: audit.picked_schedules,
+        "usage_per_user": lambda: one_week(audit.usage).select(*USAGE_COLUMNS),
+        "active_subscriptions": lambda: one_week(audit.active).select(*ACTIVE_COLUMNS),
+    }
+    return store.load_all(extracts, period, countries, refresh)["active_subscriptions"]
 
 
 # -- the cleaned attempt table -------------------------------------------------------
 
-def _ingest(spark: SparkSession, data_dir: str, output_root: str | None) -> AttemptTable:
-    table = AttemptTable(spark, _root(spark, data_dir, output_root))
-    table.ingest(AuditInputs.from_dir(spark, data_dir).charge_attempts)
-    return table
-
-
 def ingest_charge_attempts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Validate the raw attempts, quarantine bad rows and write the clean
     rows partitioned by country and week; returns the clean table."""
-    return _ingest(spark, data_dir, output_root).clean()
+    table = AttemptTable(spark, _root(spark, data_dir, output_root))
+    table.ingest(AuditInputs.from_dir(spark, data_dir).charge_attempts)
+    return table.clean()
 
 
-def invalid_charge_attempts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """The quarantined attempts of an ingest run, with the first failed check."""
-    return _ingest(spark, data_dir, output_root).quarantine()
+def invalid_charge_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts that an ingest run quarantines, with the first failed check."""
+    return check_attempts(AuditInputs.from_dir(spark, data_dir).charge_attempts).where(F.col("reason").isNotNull())
 
 
 # -- exports ------------------------------------------------------------------------
@@ -99,145 +95,81 @@ def _source(data_dir: str) -> str:
 def usage_per_user_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Weekly usage per subscriber kept current from the attempt stream;
     rows arriving more than two days after their week are left out."""
-    updates = feed.weekly_usage_updates(feed.attempts_stream(spark, _source(data_dir)))
-    table_path_, checkpoint = _stream_paths(spark, data_dir, output_root, "usage_per_user")
-    table = ChangelogTable(spark, table_path_, ["week_start", *USAGE_KEYS], updates.schema)
-    feed.run_available(updates, table, checkpoint)
+    stream = feed.attempts_stream(spark, _source(data_dir))
+    path, checkpoint = _stream_paths(spark, data_dir, output_root, "usage_per_user")
+    table = BatchTable(spark, path, feed.weekly_usage(stream).schema, feed.add_up(feed.WEEKLY_KEYS))
+    feed.run_available(stream, table, checkpoint, feed.weekly_usage)
     return table.read()
 
 
 def attempt_volume_hourly_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Attempts and deliveries per country and event-time hour from the stream."""
-    updates = feed.hourly_volume_updates(feed.attempts_stream(spark, _source(data_dir)))
-    table_path_, checkpoint = _stream_paths(spark, data_dir, output_root, "attempt_volume_hourly")
-    table = ChangelogTable(spark, table_path_, ["country_code", "window_start"], updates.schema)
-    feed.run_available(updates, table, checkpoint)
+    stream = feed.attempts_stream(spark, _source(data_dir))
+    path, checkpoint = _stream_paths(spark, data_dir, output_root, "attempt_volume_hourly")
+    table = BatchTable(spark, path, feed.hourly_volume(stream).schema, feed.add_up(feed.HOURLY_KEYS))
+    feed.run_available(stream, table, checkpoint, feed.hourly_volume)
     return table.read()
 
 
 def dedup_attempts_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Every distinct attempt row of the stream, emitted once."""
-    distinct = feed.distinct_attempts(feed.attempts_stream(spark, _source(data_dir)))
-    table_path_, checkpoint = _stream_paths(spark, data_dir, output_root, "distinct_attempts")
-    table = ChangelogTable(spark, table_path_, None, distinct.schema)
-    feed.run_available(distinct, table, checkpoint, mode="append")
+    """Every distinct attempt row of the stream, stored once."""
+    stream = feed.attempts_stream(spark, _source(data_dir))
+    path, checkpoint = _stream_paths(spark, data_dir, output_root, "distinct_attempts")
+    table = BatchTable(spark, path, stream.schema)
+    feed.run_available(stream, table, checkpoint, lambda batch: feed.unseen_attempts(batch, table))
     return table.read()
 
 
 # -- incremental merge ----------------------------------------------------------------
 
-def _ntz(day: date):
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
-def _usage_of_days(attempts: DataFrame, days: list[date]) -> DataFrame:
-    # The range on received_at reaches the Parquet scan (row groups outside
-    # the days are skipped); the date test keeps exactly the listed days.
-    in_range = (F.col("received_at") >= _ntz(min(days))) & (F.col("received_at") < _ntz(max(days) + timedelta(days=1)))
-    rows = attempts.where(in_range & F.to_date("received_at").isin(days))
-    rows = rows.where(F.col("timestamp").isNotNull() & (F.col("tariff") > 0))
-    return usage_ops.with_usage_keys(rows.withColumn("week_start", usage_ops.week_start("timestamp")))
-
-
-def merge_usage_days(spark: SparkSession, folder: VersionedFolder, attempts: DataFrame, days: list[date]) -> None:
-    """Merge the attempts received on ``days`` into the weekly usage table.
+def merge_new_usage(folder: VersionedFolder, attempts: DataFrame) -> None:
+    """Merge what has arrived since the last merge into the weekly usage table.
 
-    Counts add to existing keys and new keys are inserted.  Only the weeks
-    the batch touches are rewritten (copy-on-write per week); the commit
-    records the merged days and the weeks it replaced, so merging a day
-    again is a no-op.
+    The batches are dates of arrival, each stored apart.  The newest date may
+    still be filling, so the next merge counts it again and replaces it; earlier
+    dates are closed and are not read again.
     """
     commits = folder.commits()
-    done = {d for c in commits for d in c.get("days", [])}
-    days = [d for d in days if d.isoformat() not in done]
-    if not days:
-        return
-    keys = ["week_start", *USAGE_KEYS]
-    counts = _usage_of_days(attempts, days).groupBy(*keys).agg(
+    since = commits[-1]["until"] if commits else None
+    new = attempts.where(F.col("received_at").isNotNull() & F.col("timestamp").isNotNull() & (F.col("tariff") > 0))
+    if since:
+        new = new.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
+    rows = usage_ops.with_usage_keys(new.withColumns(
+        {"week_start": usage_ops.week_start("timestamp"), "received_on": F.to_date("received_at"), "merge": F.lit(len(commits))}
+    ))
+    run_id = new_run_id()
+    rows.groupBy("merge", "received_on", *feed.WEEKLY_KEYS).agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum(usage_ops.delivered_flag()).cast("long").alias("delivered_transactions"),
-    )
-    batch, weeks = _stored_by_week(spark, counts)
-    current = current_usage_table(spark, folder, weeks, commits)
-    merged = (
-        batch.unionByName(current)
-        .groupBy(*keys)
-        .agg(
-            F.sum("total_transactions").cast("long").alias("total_transactions"),
-            F.sum("delivered_transactions").cast("long").alias("delivered_transactions"),
-        )
-    )
-    run_id = new_run_id()
-    merged.write.mode("errorifexists").partitionBy("week_start").parquet(folder.run_path(run_id))
-    folder.commit(run_id, days=[d.isoformat() for d in days], weeks=[w.isoformat() for w in weeks])
-
-
-def _stored_by_week(spark: SparkSession, counts: DataFrame) -> tuple[DataFrame, list[date]]:
-    """The batch's counts and the weeks they touch.
-
-    With a checkpoint folder the counts are written once, partitioned by
-    week, and the weeks are read off the written folder names (a listing,
-    no Spark job); the merge then reads the stored counts instead of
-    scanning the attempts a second time.  Without one the weeks are
-    collected and the counts recomputed by the merge.
-    """
-    root = configured_root(spark)
-    if root is None:
-        return counts, sorted(r[0] for r in counts.select("week_start").distinct().collect())
-    path = f"{root}/chargewatch-materialized/usage-batch-{new_run_id()}"
-    counts.write.mode("errorifexists").partitionBy("week_start").parquet(path)
-    files = spark.read.schema(counts.schema).parquet(path).inputFiles()
-    weeks = sorted({date.fromisoformat(m.group(1)) for f in files if (m := _WEEK_DIR.search(f))})
-    return spark.read.schema(counts.schema).parquet(path), weeks
-
-
-_WEEK_DIR = re.compile(r"/week_start=(\d{4}-\d{2}-\d{2})/")
+    ).write.mode("errorifexists").parquet(folder.run_path(run_id))
+    until = folder.spark.read.schema(MERGED_SCHEMA).parquet(folder.run_path(run_id)).agg(F.max("received_on")).first()[0]
+    folder.commit(run_id, since=since, until=until.isoformat() if until else since)
 
 
-USAGE_TABLE_SCHEMA = (
-    "country_code string, rockman_id string, msisdn string, gateway string, operator_code string, "
-    "service_identifier1 string, service_identifier2 string, platform string, "
-    "total_transactions bigint, delivered_transactions bigint, week_start date"
+MERGED_SCHEMA = (
+    "merge int, received_on date, week_start date, country_code string, rockman_id string, msisdn string, gateway string, "
+    "operator_code string, service_identifier1 string, service_identifier2 string, platform string, "
+    "total_transactions bigint, delivered_transactions bigint"
 )
 
 
-def current_usage_table(spark: SparkSession, folder: VersionedFolder, weeks: list[date] | None = None,
-                        commits: list[dict] | None = None) -> DataFrame:
-    """The merged table: each week read from the newest commit that wrote it."""
-    latest: dict[str, str] = {}
-    for c in folder.commits() if commits is None else commits:
-        for w in c.get("weeks", []):
-            latest[w] = c["run_id"]
-    if weeks is not None:
-        wanted = {w.isoformat() for w in weeks}
-        latest = {w: r for w, r in latest.items() if w in wanted}
-    if not latest:
-        return spark.createDataFrame([], USAGE_TABLE_SCHEMA).select("week_start", *USAGE_COLUMNS)
-    paths = [f"{folder.run_path(r)}/week_start={w}" for w, r in sorted(latest.items())]
-    parts = [
-        spark.read.schema(USAGE_TABLE_SCHEMA).parquet(p).drop("week_start").withColumn(
-            "week_start", F.lit(date.fromisoformat(p.rsplit("=", 1)[1]))
-        )
-        for p in paths
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("week_start", *USAGE_COLUMNS)
-
-
-def incremental_usage_merge(spark: SparkSession, data_dir: str, output_root: str | None = None,
-                            days_per_merge: int = 7) -> DataFrame:
-    """Merge every received day of attempts into the weekly usage table in
-    date order (``days_per_merge`` days per commit) and return the table."""
-    attempts = AuditInputs.from_dir(spark, data_dir).charge_attempts
-    folder = VersionedFolder(spark, f"{_root(spark, data_dir, output_root)}/tables/weekly_usage")
-    bounds = attempts.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
-    if bounds[0] is not None:
-        day, last = bounds
-        while day <= last:
-            chunk = [day + timedelta(days=i) for i in range(days_per_merge) if day + timedelta(days=i) <= last]
-            merge_usage_days(spark, folder, attempts, chunk)
-            day = chunk[-1] + timedelta(days=1)
-    return current_usage_table(spark, folder)
-
+def merged_usage(folder: VersionedFolder) -> DataFrame:
+    """The weekly usage table: every date of arrival as the last merge that read it left it."""
+    commits = folder.commits()
+    if not commits:
+        return folder.spark.createDataFrame([], MERGED_SCHEMA).select("week_start", *USAGE_COLUMNS)
+    rows = folder.spark.read.schema(MERGED_SCHEMA).parquet(*[folder.run_path(c["run_id"]) for c in commits])
+    last = F.lit(0)
+    for number, commit in enumerate(commits):
+        if commit["since"]:
+            last = F.when(F.col("received_on") >= F.lit(commit["since"]).cast("date"), number).otherwise(last)
+        else:
+            last = F.lit(number)
+    return feed.add_up(feed.WEEKLY_KEYS)(rows.where(F.col("merge") == last).drop("merge", "received_on")).select("week_start", *USAGE_COLUMNS)
+
+
+def incremental_usage_merge(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Merge newly arrived attempts into the weekly usage table and return it."""
+    folder = VersionedFolder(spark, f"{_root(spark, data_dir, output_root)}/tables/weekly_usage_by_arrival")
+    merge_new_usage(folder, AuditInputs.from_dir(spark, data_dir).charge_attempts)
+    return merged_usage(folder)

@@ -1,7 +1,7 @@
 """Report folders: one folder per review period, one CSV per country.
 
 Layout under ``<root>/reports/<start>_<end>/``: each run writes
-``run=<id>/csv/country_code=<CC>/part-*.csv`` (a header, rows in service-key
+``run=<id>/csv/country=<CC>/part-*.csv`` (a header, rows in service-key
 order), ``run=<id>/report`` and ``run=<id>/summary`` as typed Parquet, then
 commits.  Readers follow the newest commit, so a rerun replaces the whole
 period (a country that lost its rows loses its file) and a stopped run
@@ -35,6 +35,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "nullValue": "\\N",
     "multiLine": True,
+    "escape": '"',
 }
 
 
@@ -51,10 +52,11 @@ def write_country_csv(report: DataFrame, path: str) -> None:
     holds a few rows per service, so one task per country stays small.
     """
     (
-        report.repartition("country_code")
-        .sortWithinPartitions(*REPORT_ORDER)
+        report.withColumn("country", F.col("country_code"))
+        .repartition("country")
+        .sortWithinPartitions("country", *REPORT_ORDER)
         .write.mode("errorifexists")
-        .partitionBy("country_code")
+        .partitionBy("country")
         .options(**CSV_OPTIONS)
         .csv(path)
     )

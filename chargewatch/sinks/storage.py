@@ -36,29 +36,34 @@ class SnapshotStore:
     def folder(self, dataset: str, period: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/snapshots/{dataset}/{period}")
 
-    def load(
-        self,
-        dataset: str,
-        period: str,
-        compute: Callable[[], DataFrame],
-        countries: Iterable[str] = (),
-        refresh: bool = False,
-    ) -> DataFrame:
-        folder = self.folder(dataset, period)
-        current = None if refresh else folder.current()
-        if current is None:
-            df = compute()
-            run_id = new_run_id()
+    def load_all(self, extracts: dict[str, Callable[[], DataFrame]], period: str, countries: Iterable[str] = (),
+                 refresh: bool = False) -> dict[str, DataFrame]:
+        """The stored extracts of a period.  Those missing are all written
+        before any is committed, so a failing source stores nothing."""
+        folders = {dataset: self.folder(dataset, period) for dataset in extracts}
+        written = []
+        for dataset, compute in extracts.items():
+            folder = folders[dataset]
+            if not refresh and folder.current() is not None:
+                continue
+            df, run_id = compute(), new_run_id()
             path = folder.run_path(run_id)
             df.write.mode("errorifexists").partitionBy("country_code").parquet(path)
-            stored = [r[0] for r in self.spark.read.schema(df.schema).parquet(path)
-                      .select("country_code").distinct().collect()]
+            stored = [r[0] for r in self.spark.read.schema(df.schema).parquet(path).select("country_code").distinct().collect()]
             covered = sorted({c for c in countries if c is not None} | {c for c in stored if c is not None})
-            folder.commit(run_id, schema=df.schema.json(), countries=covered)
-            current = folder.current()
+            written.append((folder, run_id, df.schema.json(), covered))
+        for folder, run_id, schema, covered in written:
+            folder.commit(run_id, schema=schema, countries=covered)
+        return {dataset: self._read(folder) for dataset, folder in folders.items()}
+
+    def load(self, dataset: str, period: str, compute: Callable[[], DataFrame], countries: Iterable[str] = (),
+             refresh: bool = False) -> DataFrame:
+        return self.load_all({dataset: compute}, period, countries, refresh)[dataset]
+
+    def _read(self, folder: VersionedFolder) -> DataFrame:
+        current = folder.current()
         schema = StructType.fromJson(json.loads(current["schema"]))
-        columns = schema.fieldNames()
-        return self.spark.read.schema(schema).parquet(folder.run_path(current["run_id"])).select(*columns)
+        return self.spark.read.schema(schema).parquet(folder.run_path(current["run_id"])).select(*schema.fieldNames())
 
     def coverage(self, dataset: str, period: str) -> list[str] | None:
         current = self.folder(dataset, period).current()
@@ -94,7 +99,9 @@ class AttemptTable:
         out = out.withColumn("week_start", week_start("timestamp"))
 
         def write(path: str) -> None:
-            out.write.mode("errorifexists").partitionBy("outcome", "country_code", "week_start").parquet(path)
+            # Tasks get whole partitions, large ones split, so that each holds few files.
+            even = out.hint("rebalance", "outcome", "country_code", "week_start")
+            even.write.mode("errorifexists").partitionBy("outcome", "country_code", "week_start").parquet(path)
 
         return self.folder.write(write)
 

@@ -1,23 +1,26 @@
 """Streaming jobs over the charge-attempt feed.
 
-Each job reads the attempts as a file stream with the declared schema,
-keeps its progress and state in a checkpoint folder, and writes through an
-idempotent sink, so a stop and restart neither loses nor repeats rows.
-``run_available`` processes everything present and returns.
+Each job reads the attempts as a file stream with the declared schema and adds
+every micro-batch's own result to a :class:`BatchTable`.  No result depends on the
+order in which files land, so there are no watermarks and no row comes too late.
+The stream's checkpoint and the table's commits together survive a stop at any
+point without losing or repeating rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chargewatch.functions.columns import delivered_flag, week_start
 from chargewatch.operators.usage import with_usage_keys
 from chargewatch.schemas import CHARGE_ATTEMPTS, USAGE_KEYS
-from chargewatch.sinks.changelog import ChangelogTable
+from chargewatch.sinks.batches import BatchTable
 
-ATTEMPT_COLUMNS = CHARGE_ATTEMPTS.fieldNames()
+WEEKLY_KEYS = ["week_start", *USAGE_KEYS]
+HOURLY_KEYS = ["country_code", "window_start"]
 
 
 def attempts_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,72 +31,50 @@ def attempts_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def weekly_usage_updates(attempts: DataFrame, allowance_days: int = 2, state_horizon: str = "14 days") -> DataFrame:
+def weekly_usage(attempts: DataFrame, allowance_days: int = 2) -> DataFrame:
     """Per week and usage key, billable attempts and delivered ones.
 
     A row counts only if it arrived (``received_at``) before its week's end
-    plus ``allowance_days``; that rule is a filter on the row itself, so the
-    result does not depend on when a row is processed.  The watermark on the
-    week's close bounds the state: a week is dropped from state once the
-    stream has moved ``state_horizon`` past its close, by which time no row
-    can still count for it.
+    plus ``allowance_days``, whenever it is processed.
     """
-    close_days = 7 + allowance_days
-    rows = (
-        with_usage_keys(attempts.where(F.col("timestamp").isNotNull() & (F.col("tariff") > 0)))
-        .withColumn("week_start", week_start("timestamp"))
-        .withColumn("_close", F.date_add(F.col("week_start"), close_days).cast("timestamp"))
-        .where(F.col("received_at") < F.date_add(F.col("week_start"), close_days).cast("timestamp_ntz"))
-        .withWatermark("_close", state_horizon)
+    rows = with_usage_keys(attempts.where(F.col("timestamp").isNotNull() & (F.col("tariff") > 0)))
+    rows = rows.withColumn("week_start", week_start("timestamp"))
+    rows = rows.where(F.col("received_at") < F.date_add("week_start", 7 + allowance_days).cast("timestamp_ntz"))
+    return rows.groupBy(*WEEKLY_KEYS).agg(
+        F.count(F.lit(1)).alias("total_transactions"), F.sum(delivered_flag()).cast("long").alias("delivered_transactions")
     )
-    return rows.groupBy("_close", "week_start", *USAGE_KEYS).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(delivered_flag()).cast("long").alias("delivered_transactions"),
-    ).drop("_close")
-
 
-def hourly_volume_updates(attempts: DataFrame) -> DataFrame:
-    """Attempts and deliveries per country and event-time hour.
 
-    Every row counts however late it arrives, so no watermark drops rows;
-    the state is one small row per country and hour.
-    """
-    rows = attempts.where(F.col("timestamp").isNotNull())
-    agg = rows.groupBy("country_code", F.window("timestamp", "1 hour").alias("w")).agg(
+def hourly_volume(attempts: DataFrame) -> DataFrame:
+    """Attempts and deliveries per country and event-time hour; every row with a time counts."""
+    hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start")
+    return attempts.where(F.col("timestamp").isNotNull()).groupBy("country_code", hour).agg(
         F.count(F.lit(1)).alias("attempts"), F.sum(delivered_flag()).cast("long").alias("delivered")
     )
-    return agg.select("country_code", F.col("w.start").alias("window_start"), "attempts", "delivered")
 
 
-def distinct_attempts(attempts: DataFrame, arrival_horizon: str = "1 day") -> DataFrame:
-    """Each distinct attempt row once.
+def add_up(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Sum all other columns per key."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
 
-    Exact repeats carry the same ``received_at``, and the arrival time is
-    part of the de-duplication key, so the watermark on it only forgets rows
-    whose replays would be older than the horizon -- those replays are
-    dropped as late, which is also what a duplicate needs.  State holds
-    about one horizon of arrivals instead of the whole history.
+def unseen_attempts(batch: DataFrame, table: BatchTable) -> DataFrame:
+    """The batch's distinct rows that the table lacks.
+
+    Exact repeats share ``received_at``, so only stored rows of the batch's own
+    arrival dates are compared.
     """
-    # Watermarks need a zoned timestamp; the cast only tracks arrival order.
-    arrived = attempts.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    return (
-        arrived.withWatermark("_arrived", arrival_horizon)
-        .dropDuplicates([*ATTEMPT_COLUMNS, "_arrived"])
-        .drop("_arrived")
-    )
+    arrived = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+    dates = [r[0] for r in batch.select(arrived.alias("d")).distinct().collect()]
+    return batch.subtract(table.read().where(arrived.isin(dates)))
 
 
-def run_available(updates: DataFrame, table: ChangelogTable, checkpoint: str, mode: str = "update") -> None:
-    """Process everything available, then stop."""
+def run_available(stream: DataFrame, table: BatchTable, checkpoint: str, prepare: Callable[[DataFrame], DataFrame]) -> None:
+    """Process everything available, then stop; ``prepare`` makes a micro-batch's rows for the table."""
     query = (
-        updates.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(table.sink)
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: table.add(prepare(batch), batch_id))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def output_schema(df: DataFrame) -> StructType:
-    return df.schema

@@ -47,6 +47,12 @@ def test_forecast_beats_last_week(spark, sf_medium):
         f"SELECT country_code, gateway, count(*) FROM '{sf_medium}/charge_attempts.parquet' "
         f"WHERE dnstatus = 'Delivered' AND tariff > 0 AND timestamp >= TIMESTAMP '2024-03-18' "
         f"AND timestamp < TIMESTAMP '2024-03-25' GROUP BY ALL").fetchall())
+    week = dict(((c, g), n) for c, g, n in duckdb.sql(
+        f"SELECT country_code, gateway, count(*) FROM '{sf_medium}/charge_attempts.parquet' "
+        f"WHERE dnstatus = 'Delivered' AND tariff > 0 AND timestamp >= TIMESTAMP '2024-03-25' "
+        f"AND timestamp < TIMESTAMP '2024-04-01' GROUP BY ALL").fetchall())
+    assert any(r.gateway is None and r.actual for r in f)
+    assert all(r.actual == week.get((r.country_code, r.gateway), 0) for r in f)
     model = sum(abs(r.forecast - r.actual) for r in f)
     naive = sum(abs(last.get((r.country_code, r.gateway), 0) - r.actual) for r in f)
     assert all(r.forecast >= 0 for r in f)

@@ -4,6 +4,7 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargewatch.config import WeekSpan
 from chargewatch.plans import jobs, stores
@@ -25,7 +26,7 @@ def sorted_rows(df):
 
 
 def _csv_countries(path):
-    return sorted(d.split("=", 1)[1] for d in os.listdir(f"{path}/csv") if d.startswith("country_code="))
+    return sorted(d.split("=", 1)[1] for d in os.listdir(f"{path}/csv") if d.startswith("country="))
 
 
 def test_report_rerun_replaces_period(spark, scratch):
@@ -40,7 +41,7 @@ def test_report_rerun_replaces_period(spark, scratch):
     first = Audit(inputs(spark, sam_account=[sam(1, "TH"), sam(2, "BE")], broadcast_config=rules), WEEK)
     paths = reports.write_week_reports(spark, scratch, WEEK.weeks, first.report, first.summary)
     assert _csv_countries(paths[WEEK.first]) == ["BE", "TH"]
-    csv_files = [f for f in os.listdir(f"{paths[WEEK.first]}/csv/country_code=TH") if f.endswith(".csv")]
+    csv_files = [f for f in os.listdir(f"{paths[WEEK.first]}/csv/country=TH") if f.endswith(".csv")]
     assert len(csv_files) == 1
     second = Audit(inputs(spark, sam_account=[sam(1, "TH")], broadcast_config=rules), WEEK)
     reports.write_week_reports(spark, scratch, WEEK.weeks, second.report, second.summary)
@@ -98,7 +99,7 @@ def test_snapshot_texts_survive(spark, sf_small, scratch):
 def test_ingest_is_idempotent(spark, odd_dir, scratch):
     first = stores.ingest_charge_attempts(spark, odd_dir, output_root=scratch).count()
     again = stores.ingest_charge_attempts(spark, odd_dir, output_root=scratch).count()
-    bad = stores.invalid_charge_attempts(spark, odd_dir, output_root=scratch).count()
+    bad = stores.invalid_charge_attempts(spark, odd_dir).count()
     total = AuditInputs.from_dir(spark, odd_dir).charge_attempts.count()
     assert first == again and first + bad == total
 
@@ -123,10 +124,24 @@ def test_stream_restart_does_not_double_count(spark, sf_small, scratch):
     assert first_rows == sorted_rows(stores.usage_per_user_stream(spark, sf_small, output_root=scratch))
 
 
-def test_incremental_merge_is_idempotent(spark, sf_small, scratch):
-    once = sorted_rows(stores.incremental_usage_merge(spark, sf_small, output_root=scratch, days_per_merge=30))
-    twice = sorted_rows(stores.incremental_usage_merge(spark, sf_small, output_root=scratch, days_per_merge=3))
-    assert once == twice
+def test_incremental_merge_of_a_filling_day(spark, sf_small, scratch):
+    attempts = AuditInputs.from_dir(spark, sf_small).charge_attempts
+    days = [r[0] for r in attempts.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect() if r[0]]
+    folder, at_once = VersionedFolder(spark, f"{scratch}/daily"), VersionedFolder(spark, f"{scratch}/once")
+    noon = F.lit(f"{days[20]} 12:00:00").cast("timestamp_ntz")
+    for landed in (attempts.where(F.col("received_at") < noon), attempts, attempts):
+        stores.merge_new_usage(folder, landed)
+    stores.merge_new_usage(at_once, attempts)
+    assert sorted_rows(stores.merged_usage(folder)) == sorted_rows(stores.merged_usage(at_once))
+
+
+def test_failing_source_stores_nothing(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    good = lambda: spark.createDataFrame([("TH", "0601")], "country_code string, msisdn string")
+    broken = lambda: good().withColumn("msisdn", F.raise_error(F.lit("source down")).cast("string"))
+    with pytest.raises(Exception, match="source down"):
+        store.load_all({"a": good, "b": broken}, "p")
+    assert store.coverage("a", "p") is None and store.coverage("b", "p") is None
 
 
 def test_rules_csv_round_trip(spark, sf_small, scratch):

@@ -194,19 +194,3 @@ def test_drilldown_service_unsupplied_keys_are_free(spark):
     assert drilldown.drilldown_service(linked, {"country_code": "MY"}).count() == 2
     assert drilldown.drilldown_service(linked, {"operator_code": "OP"}).count() == 2
     assert drilldown.drilldown_service(linked, {}).count() == 3
-
-
-
-def test_review_sheet_labels(spark):
-    from chargewatch.operators.report import review_sheet
-
-    view = spark.createDataFrame(
-        [("TH", "team", "2", "3", "?", 5, 1, 4, 0)],
-        "country_code string, handled_by string, minimum_expected_transactions string, "
-        "maximum_expected_transactions string, expected_dns string, active_users long, users_without long, "
-        "users_with long, extra long",
-    )
-    assert review_sheet(view).columns == [
-        "country_code", "Handled by", "Minimum expected transactions", "Maximum expected transactions",
-        "Expected DNs", "Active users", "Users without transactions", "Users with transactions", "Extra",
-    ]

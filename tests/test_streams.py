@@ -1,76 +1,71 @@
-"""Streaming jobs over a landing folder that receives files over time.
+"""Streaming jobs over a landing folder whose files arrive in any order.
 
-The attempts are split by arrival day into files, the stream runs, more
-files land, the stream restarts from its checkpoint; the final tables must
-equal one batch computation over all rows.
+The streams run, more files land, one run stops before its commit, and the
+streams start again from their checkpoints; the tables must equal one batch
+computation over all rows.
 """
 
 import os
-from datetime import date, timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chargewatch.functions.columns import delivered_flag, week_start
-from chargewatch.operators.usage import with_usage_keys
-from chargewatch.schemas import USAGE_KEYS
-from chargewatch.sinks.changelog import ChangelogTable
+from chargewatch.sinks import batches
+from chargewatch.sinks.batches import BatchTable
 from chargewatch.sources.tables import AuditInputs
 from chargewatch.streaming import attempts as feed
 
 
-def land(attempts, folder, first, last):
-    """Write the attempts that arrived in [first, last) as one new file."""
-    part = attempts.where(
-        (F.to_date("received_at") >= F.lit(first)) & (F.to_date("received_at") < F.lit(last))
-    )
-    part.coalesce(1).write.parquet(f"{folder}/arrived={first.isoformat()}")
-
-
 def sorted_rows(df):
     return sorted(df.collect(), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-def run(spark, updates, scratch, name, keys, mode="update"):
-    table = ChangelogTable(spark, f"{scratch}/{name}/table", keys, updates.schema)
-    feed.run_available(updates, table, f"{scratch}/{name}/checkpoint", mode)
-    return table
-
-
-def test_streams_over_several_files_and_a_restart(spark, sf_small, scratch):
+def test_streams_lose_and_repeat_nothing(spark, sf_small, scratch, monkeypatch):
     attempts = AuditInputs.from_dir(spark, sf_small).charge_attempts
+    # One attempt dated far ahead lands first, the oldest arrivals last.
+    ahead = attempts.where("timestamp IS NOT NULL AND tariff > 0").limit(1).withColumn(
+        "timestamp", F.lit("2031-01-06 10:00:00").cast("timestamp_ntz"))
+    attempts = attempts.unionByName(ahead)
     landing = os.path.join(scratch, "landing")
-    days = [date(2024, 1, 1) + timedelta(days=14 * i) for i in range(9)]
-    for a, b in zip(days[:4], days[1:5]):
-        land(attempts, landing, a, b)
-
-    def streams():
-        src = feed.attempts_stream(spark, f"{landing}/*/*.parquet", max_files_per_trigger=1)
-        return {
-            "usage": (feed.weekly_usage_updates(src), ["week_start", *USAGE_KEYS], "update"),
-            "hourly": (feed.hourly_volume_updates(src), ["country_code", "window_start"], "update"),
-            "distinct": (feed.distinct_attempts(src), None, "append"),
-        }
-
-    for name, (updates, keys, mode) in streams().items():
-        run(spark, updates, scratch, name, keys, mode)
-    for a, b in zip(days[4:8], days[5:9]):
-        land(attempts, landing, a, b)
-    land(attempts, landing, days[8], date(2025, 1, 1))
-    tables = {name: run(spark, updates, scratch, name, keys, mode)
-              for name, (updates, keys, mode) in streams().items()}
-
-    billable = with_usage_keys(attempts.where(F.col("timestamp").isNotNull() & (F.col("tariff") > 0)))
-    billable = billable.withColumn("week_start", week_start("timestamp"))
-    counted = billable.where(F.col("received_at") < F.date_add("week_start", 9).cast("timestamp_ntz"))
-    want_usage = counted.groupBy("week_start", *USAGE_KEYS).agg(
-        F.count(F.lit(1)).alias("total_transactions"), F.sum(delivered_flag()).cast("long").alias("delivered_transactions")
-    )
-    assert len(tables["usage"].folder.commits()) > 2
-    assert sorted_rows(tables["usage"].read()) == sorted_rows(want_usage.select(*tables["usage"].read().columns))
-
-    want_hourly = attempts.where(F.col("timestamp").isNotNull()).groupBy(
-        "country_code", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start")
-    ).agg(F.count(F.lit(1)).alias("attempts"), F.sum(delivered_flag()).cast("long").alias("delivered"))
-    assert sorted_rows(tables["hourly"].read()) == sorted_rows(want_hourly)
 
+    def land(name, rows):
+        rows.coalesce(1).write.parquet(f"{landing}/{name}")
+
+    late = F.col("received_at") >= F.lit("2024-02-15").cast("timestamp_ntz")
+    land("0", ahead)
+    land("1", AuditInputs.from_dir(spark, sf_small).charge_attempts.where(late))
+    monkeypatch.setattr(batches, "FOLD_AFTER", 2)
+
+    def stream():
+        return feed.attempts_stream(spark, f"{landing}/*/*.parquet", max_files_per_trigger=1)
+
+    tables = {
+        name: BatchTable(spark, f"{scratch}/{name}/table", schema, fold) for name, schema, fold in (
+            ("weekly", feed.weekly_usage(attempts).schema, feed.add_up(feed.WEEKLY_KEYS)),
+            ("hourly", feed.hourly_volume(attempts).schema, feed.add_up(feed.HOURLY_KEYS)),
+            ("distinct", attempts.schema, None),
+        )
+    }
+    prepare = {"weekly": feed.weekly_usage, "hourly": feed.hourly_volume,
+               "distinct": lambda batch: feed.unseen_attempts(batch, tables["distinct"])}
+
+    def run():
+        for name, table in tables.items():
+            feed.run_available(stream(), table, f"{scratch}/{name}/checkpoint", prepare[name])
+
+    run()
+    land("2", AuditInputs.from_dir(spark, sf_small).charge_attempts.where(~late | F.col("received_at").isNull()))
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(batches.VersionedFolder, "commit", stopped)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    run()
+    assert sorted_rows(tables["weekly"].read()) == sorted_rows(feed.weekly_usage(attempts))
+    assert sorted_rows(tables["hourly"].read()) == sorted_rows(feed.hourly_volume(attempts))
     assert sorted_rows(tables["distinct"].read()) == sorted_rows(attempts.distinct())
