@@ -26,19 +26,22 @@ PERIOD = ("week_start",)
 
 
 class Audit:
-    """The audit of ``span`` over ``inputs``."""
+    """The audit of ``span`` over ``inputs``, of all countries or of ``country`` only."""
 
     def __init__(self, inputs: AuditInputs, span: WeekSpan, config: AuditConfig = AuditConfig(),
-                 materialize: bool = False):
+                 materialize: bool = False, country: str | None = None):
         self.inputs = inputs
         self.span = span
         self.config = config
         self.materialize = materialize
+        self.country = country
 
     def _kept(self, df: DataFrame, label: str) -> DataFrame:
-        """With ``materialize``, compute ``df`` once into the shared checkpoint
-        folder: the active set and the usage feed several joins, and the
-        usage comes from the largest input."""
+        """``df`` of the audited country.  With ``materialize``, compute it once
+        into the shared checkpoint folder: the active set and the usage feed
+        several joins, and the usage comes from the largest input."""
+        if self.country is not None:
+            df = df.where(F.col("country_code") == self.country)
         return materialize(df, label) if self.materialize else df
 
     # -- inputs in the common schemas -------------------------------------

@@ -27,7 +27,7 @@ from chargewatch.operators import subscriptions as sub_ops
 from chargewatch.operators import usage as usage_ops
 from chargewatch.plans.audit import Audit, one_week
 from chargewatch.sinks import reports as report_sink
-from chargewatch.sinks.versioned import default_output_root
+from chargewatch.sinks.versioned import default_output_root, materialize
 from chargewatch.schemas import ACTIVE_COLUMNS, LINKED_COLUMNS, SERVICE_KEY, SUBSCRIPTION_COLUMNS, USAGE_COLUMNS
 from chargewatch.sources.tables import AuditInputs
 
@@ -40,8 +40,9 @@ HISTORY_SPAN = WeekSpan(date(2024, 1, 1), date(2024, 3, 25))
 
 
 def week_audit(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF,
-               config: AuditConfig = AuditConfig()) -> Audit:
-    return Audit(AuditInputs.from_dir(spark, data_dir), WeekSpan.previous_week(as_of), config, materialize=True)
+               config: AuditConfig = AuditConfig(), country: str | None = None) -> Audit:
+    inputs = AuditInputs.from_dir(spark, data_dir)
+    return Audit(inputs, WeekSpan.previous_week(as_of), config, materialize=True, country=country)
 
 
 # -- normalized inputs -------------------------------------------------------
@@ -141,6 +142,7 @@ def histogram_pivot(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_
     """
     rep = weekly_billing_report(spark, data_dir, as_of)
     if buckets is None:
+        rep = materialize(rep, "report")
         buckets = sorted(
             r[0] for r in rep.select("total_transactions").distinct().collect()
         )
@@ -185,20 +187,19 @@ def drilldown_service(spark: SparkSession, data_dir: str, as_of: date = REVIEW_A
                       selector: dict | None = None) -> DataFrame:
     """The linked rows behind one report line."""
     sel = DRILLDOWN_SELECTOR if selector is None else selector
-    return drill.drilldown_service(linked_subscriptions(spark, data_dir, as_of), sel)
+    audit = week_audit(spark, data_dir, as_of, country=sel.get("country_code"))
+    return drill.drilldown_service(one_week(audit.linked).select(*LINKED_COLUMNS), sel)
 
 
 def drilldown_selectors(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF,
                         country: str = "MY") -> DataFrame:
     """Resolve pasted report-line prefixes (platform, gateway, operator of every
     service of ``country``) to the linked rows behind each."""
-    audit = week_audit(spark, data_dir, as_of)
-    services = one_week(audit.services).where(F.col("country_code") == country)
-    selectors = services.select(
+    audit = week_audit(spark, data_dir, as_of, country=country)
+    selectors = one_week(audit.services).select(
         F.concat_ws("\t", "platform", "gateway", "operator_code").alias("selector")
     ).distinct()
-    linked = one_week(audit.linked).where(F.col("country_code") == country)
-    return drill.drilldown_selectors(linked.select(*LINKED_COLUMNS), selectors)
+    return drill.drilldown_selectors(one_week(audit.linked).select(*LINKED_COLUMNS), selectors)
 
 
 # -- link and data diagnostics ------------------------------------------------
@@ -241,9 +242,9 @@ def cross_platform_subscribers(spark: SparkSession, data_dir: str, as_of: date =
 
 def msisdn_format_mismatches(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
     """Unmatched usage whose phone differs from a subscriber's by a leading '+'."""
-    return diag.msisdn_format_mismatches(
-        unmatched_attempts(spark, data_dir, as_of), active_subscriptions(spark, data_dir, as_of)
-    )
+    audit = week_audit(spark, data_dir, as_of)
+    unmatched = one_week(linking.unpaired_usage(audit.usage, audit.active, audit.config)).select(*USAGE_COLUMNS)
+    return diag.msisdn_format_mismatches(unmatched, one_week(audit.active).select(*ACTIVE_COLUMNS))
 
 
 def subscriptions_without_schedule(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
@@ -461,7 +462,7 @@ def zero_charge_risk_model(spark: SparkSession, data_dir: str, span: WeekSpan =
     billable attempt, learned from earlier weeks."""
     audit = history_audit(spark, data_dir, span)
     labels = model_ops.weekly_zero_labels(audit.linked_flagged)
-    features = model_ops.risk_features(labels)
+    features = materialize(model_ops.risk_features(labels), "risk-features")
     return model_ops.zero_charge_risk(features, span.last, train_first)
 
 
