@@ -29,9 +29,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("num", round(v, 9))
+        return ("float", round(v, 9))
     if isinstance(v, int):
-        return ("num", v)
+        return ("int", v)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
