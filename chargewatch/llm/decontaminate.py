@@ -4,9 +4,10 @@ A passage is a *window* of 10 consecutive words of a benchmark item.  Both
 sides are fingerprinted alike: of every 6 consecutive 5-word grams the one with
 the smallest hash is kept (Schleimer et al., "Winnowing: Local Algorithms for
 Document Fingerprinting", 2003).  Any shared 10 words hold 6 such grams and so
-share a kept one, which guarantees that no window is missed.  A document's kept
-grams that match a benchmark fingerprint are extended to all windows around
-them, and these are joined with the benchmark's windows.
+share a kept one: the smallest of the six, under which the benchmark's window is
+registered.  That guarantees that no window is missed.  A document's kept grams
+that match a benchmark fingerprint are extended to all windows around them, and
+these are joined with the benchmark's windows.
 
 Items with fewer than 10 words are one window each.  For each such length that
 occurs, every run of that many words counts as a fingerprint.
@@ -40,9 +41,9 @@ def word_hashes(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return RangeHash(part.data, lower=True).of(words.starts, words.ends), words.bounds
 
 
-def winnow(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Kept grams of every text (hash, index of the first word): the smallest of
-    each run of grams that a window of ``WINDOW_WORDS`` words holds."""
+def smallest_grams(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest gram (hash, index of the first word) in each window of
+    ``WINDOW_WORDS`` words inside a text, in the order of the windows."""
     found, first = grams(hashes, bounds, GRAM_WORDS)
     span = WINDOW_WORDS - GRAM_WORDS + 1
     n = len(found) - span + 1
@@ -53,8 +54,16 @@ def winnow(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
         later = np.arange(n) + j
         best = np.where(found[later] < found[best], later, best)
     # A run of grams that crosses from one text into the next is no window.
-    kept = np.unique(best[first[span - 1 :] - first[:n] == span - 1])
-    return found[kept], first[kept]
+    best = best[first[span - 1 :] - first[:n] == span - 1]
+    return found[best], first[best]
+
+
+def winnow(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Kept grams of every text (hash, index of the first word): those that are
+    the smallest of a window."""
+    found, first = smallest_grams(hashes, bounds)
+    first, kept = np.unique(first, return_index=True)
+    return found[kept], first
 
 
 def _windows(items: DataFrame) -> DataFrame:
@@ -65,7 +74,6 @@ def _windows(items: DataFrame) -> DataFrame:
             for part in slices(batch.column("text")):
                 hashes, bounds = word_hashes(part)
                 owner = np.repeat(np.arange(len(part)), np.diff(bounds))
-                kept, at = winnow(hashes, bounds)
                 for length in range(1, WINDOW_WORDS + 1):
                     found, first = grams(hashes, bounds, length)
                     if length < WINDOW_WORDS:
@@ -73,8 +81,8 @@ def _windows(items: DataFrame) -> DataFrame:
                         found, first = found[whole], first[whole]
                         prints = found
                     else:
-                        # The kept gram inside the window; winnowing guarantees one.
-                        prints = kept[np.searchsorted(at, first)] if len(first) else found
+                        # Any document with the window keeps this gram, whatever stands around it.
+                        prints, _ = smallest_grams(hashes, bounds)
                     yield pa.record_batch({
                         "length": pa.array(np.full(len(found), length), pa.int32()),
                         "window": pa.array(found.view(np.int64)),

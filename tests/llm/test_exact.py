@@ -76,6 +76,17 @@ def test_benchmark_passages(spark, docs, rows, no_docs):
     assert decontaminate.contaminated_words(no_docs, table).count() == 0
 
 
+def test_quotes_of_an_items_end(spark):
+    # Made-up items; each document quotes only the last words of one, alone or inside other text.
+    items = [(i, prose(1000 + i, 60)) for i in range(150)]
+    quotes = [" ".join(text.split()[-10 - i % 5 :]) for i, text in items]
+    texts = quotes + [f"{prose(2000 + i, 30)} {quote} {prose(3000 + i, 30)}" for i, quote in enumerate(quotes)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.contaminated_words(docs, spark.createDataFrame(items, "item_id long, text string"))
+    got = {r.doc_id: (r.n_hit, r.item_ids) for r in found.collect()}
+    assert got == {i: (10 + i % 150 % 5, [str(i % 150)]) for i in range(300)}
+
+
 def test_quality_counts(docs, rows, no_docs):
     want = collections.Counter()
     for i, text in rows:
