@@ -9,7 +9,11 @@ strings.  Other credentials are found by entropy.  A window slides over each
 candidate string, a run of one character class; the counts of its characters
 are updated for the one that enters and the one that leaves, and with them the
 Shannon entropy.  A candidate counts if any window reaches the limit of its
-class, unless the allow-list knows it as harmless.
+class, unless the allow-list knows it as harmless.  Random keys of few different
+characters have less entropy, so narrow classes have lower limits.  Words reach
+these limits too; it is the allow-list that tells them from keys, by where their
+digits and capitals stand.  A key that happens to be built like words, as one
+without digits often is, passes for words.
 """
 
 from __future__ import annotations
@@ -27,17 +31,22 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-WINDOW = 24
+WINDOW = 20
 # Kind: characters of the class, least entropy of a window in bits per character.
+# Of random windows, fewer than 1 in 200 stay below the limit of their class.
 CLASSES = {
-    "entropy_hex": ("0123456789abcdefABCDEF", 3.0),
-    "entropy_text": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 4.0),
+    "entropy_hex": ("0123456789abcdefABCDEF", 2.8),
+    "entropy_lower": ("abcdefghijklmnopqrstuvwxyz0123456789", 3.2),
+    "entropy_upper": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.2),
+    "entropy_text": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.5),
 }
 # Candidates that are no secrets whatever their entropy.
 ALLOWED = (
-    r"^[0-9]+$",  # numbers
-    r"^[A-Za-z]+$",  # words
-    r"^[A-Za-z0-9]{0,15}([_/-][A-Za-z0-9]{0,15})+$",  # paths, slugs and identifiers
+    # Words, numbers and words that end in a number, alone or as parts of paths, slugs and
+    # identifiers: no part of 6 characters or more has a letter after a digit, or
+    # three capitalized words in a row with only one or two small letters each.
+    r"^(?!(.*[+/_-])?(?=[A-Za-z0-9]{6})[A-Za-z0-9]*([0-9][A-Za-z]|([A-Z]{1,4}[a-z]{1,2}){3}[A-Z]))",
+    r"(?i)^[a-z/_-]*[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     r"(?i)example|sample|placeholder|abcdefghijklm|0123456789",  # documentation
 )
 KINDS = [*PATTERNS, *CLASSES]
@@ -119,7 +128,10 @@ def _spans(scanned: DataFrame) -> DataFrame:
     for kind, (letters, least) in CLASSES.items():
         hot = F.when((F.col("kind") == KINDS.index(kind)) & ~harmless, peak_entropy(F.col("found"), letters) >= least)
         secret = secret | F.coalesce(hot, F.lit(False))
-    return rows.where(secret).select(*key, "kind", "start", "end")
+    # A run of a narrow class can lie inside one of a wider class; the outermost is the secret.
+    earlier = Window.partitionBy(*key).orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.where(secret).withColumn("reach", F.coalesce(F.max(F.when(~known, F.col("end"))).over(earlier), F.lit(0)))
+    return rows.where(known | (F.col("reach") < F.col("end"))).select(*key, "kind", "start", "end")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

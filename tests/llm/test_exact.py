@@ -3,7 +3,9 @@
 import base64
 import collections
 import hashlib
+import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +123,25 @@ def test_secret_patterns(docs, rows, no_docs):
     assert secrets.find_secrets(no_docs).count() == secrets.mask_secrets(no_docs).count() == 0
 
 
+def test_keys_without_a_keyword(spark):
+    # Made-up keys: random characters of each alphabet and length.
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = {"hex": digits + "ABCDEF", "base32": upper + "234567", "base36": lower + digits, "base64url": upper + lower + digits + "-_"}
+    kinds = [(name, n) for name in alphabets for n in (20, 23, 24, 32, 35)]
+    pick = random.Random(11)
+    keys = [(kind, "".join(pick.choices(alphabets[kind[0]], k=kind[1]))) for kind in kinds for _ in range(500)]
+    clean = [
+        "internationalization", "Donaudampfschifffahrtsgesellschaft", "convertToStringArrayList2", "12345678901234567890123", "-" * 20_000,
+        "com/en/products/category-12/page_3", "2024-01-02T10-30-00-report", "550e8400-e29b-41d4-a716-446655440000", "MAX_RETRY_COUNT_PER_HOST_2", "z1" * 30, "valueIsInRangeOfValues", "A" * 100_000,
+    ]
+    texts = [f"see {key} there" for _, key in keys] + [f"see {text} there" for text in clean]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: [(s.start, s.end) for s in r.secrets] for r in found.collect()}
+    hits = collections.Counter(kind for i, (kind, key) in enumerate(keys) if spans[i] == [(4, 4 + len(key))])
+    assert {kind: hits[kind] for kind in kinds if hits[kind] < 475} == {}
+    assert [text[:40] for i, text in enumerate(clean, len(keys)) if spans[i]] == []
+
+
 def test_repeated_passages(docs, rows, no_docs):
     raw = [(i, (text or "").encode()) for i, text in rows]
     windows = collections.Counter(text[k : k + 400] for _, text in raw for k in range(len(text) - 399))
