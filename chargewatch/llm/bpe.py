@@ -54,9 +54,13 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.has_breaks = all(self._ids(a + b) == self._ids(a) + self._ids(b) for a, b in _PROBES)
-        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.has_breaks &= not set(special) & set(" \t\n.,;:!?")
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_breaks &= not set("".join(special)) & set(" \t\n.,;:!?")
         self.folds_case = all(self._ids(chr(i)) == self._ids(chr(i + 32)) for i in range(65, 91))
+        # Special tokens keep their case.  A chunk can hold one only if it has the token's first sign.
+        signs = [[c for c in token if c.isascii() and not c.isalnum()][:1] for token in special]
+        self.folds_case &= all(signs)
+        self.signs = table("".join(c for sign in signs for c in sign).encode())
         self.mark = self._ids(_MARK)
         self.tokens = np.full(self.tokenizer.get_vocab_size(with_added_tokens=True), None, object)
         for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items():
@@ -124,6 +128,11 @@ class ChunkEncoder:
         hashed = RangeHash(part.data, lower=self.folds_case)
         bounds = self.chunk_bounds(part, hashed)
         hashes = hashed.of(bounds[:-1], bounds[1:])
+        if self.folds_case:
+            signs = np.append(0, np.cumsum(self.signs[part.data]))[bounds]
+            exact = np.flatnonzero(np.diff(signs))
+            if len(exact):
+                hashes[exact] = RangeHash(part.data).of(bounds[exact], bounds[exact + 1])
         order = np.argsort(hashes)
         fresh = np.ones(len(order), bool)
         fresh[1:] = hashes[order][1:] != hashes[order][:-1]

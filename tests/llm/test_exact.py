@@ -34,6 +34,15 @@ def test_bpe_agrees_with_whole_texts(docs, rows, no_docs):
     assert bpe.encode_documents(no_docs, bpe.tokenizer_path()).count() == 0
 
 
+def test_special_tokens_keep_their_case(spark):
+    # Made-up texts with a special token and the same letters in capitals, in both orders.
+    texts = ["one <|endoftext|> two <|ENDOFTEXT|> One", "one <|ENDOFTEXT|> two <|endoftext|> One"]
+    tokenizer = Tokenizer.from_file(bpe.tokenizer_path())
+    want = {i: tokenizer.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.ids for r in bpe.encode_documents(docs, bpe.tokenizer_path()).collect()} == want
+
+
 def test_near_duplicates(docs, rows, no_docs):
     sets = {}
     for i, text in rows:
