@@ -39,6 +39,9 @@ MIN_PERCENT = 75
 # Share of a set that is looked at beyond the shortest prefix when candidates are chosen.
 EXTRA_PREFIX = 0.15
 FRAGMENTS = 8
+# Text per fragment of the search for candidates, and leading shingles that are sent together.
+FRAGMENT_BYTES = 1 << 25
+BLOCK_SHINGLES = 1 << 19
 # Logarithm of the ratio of sizes that share a hub.
 HUB_SPAN = 0.1
 # 64-bit words of a set's sketch, which has a bit for the hash of each member.
@@ -106,49 +109,60 @@ def _leading(sizes: np.ndarray) -> np.ndarray:
     return np.minimum(sizes, sizes - needed + (sizes * EXTRA_PREFIX).astype(np.int64) + 1)
 
 
+def _fragments(rows: np.ndarray, sizes: np.ndarray, sets: np.ndarray, owner: np.ndarray, fragments: int) -> pa.RecordBatch:
+    """A block of documents cut into fragments: leading shingles ``sets`` with the ``owner`` of each."""
+    order = np.argsort(sets, kind="stable")
+    sets, owner = sets[order], owner[order]
+    first = np.ones(len(sets), bool)
+    first[1:] = sets[1:] != sets[:-1]
+    alone = first & np.append(first[1:], True)[: len(first)]
+    here = np.bincount(owner[~alone], minlength=len(rows))
+    # -1 stands for a shingle whose documents are counted already.
+    sets, owner = sets[first], np.where(alone, owner, -1)[first]
+    fragment = (sets.astype(np.float64) * (fragments / 2.0**64)).astype(np.int64)
+    cuts = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1])) if len(sets) else np.zeros(0, np.int64)
+    spans = list(zip(cuts, np.append(cuts[1:], len(sets))))
+    target = int(mix(rows[:1].view(np.uint64))[0] % np.uint64(fragments))
+    return pa.record_batch({
+        "fragment": pa.array(np.append(fragment[cuts], target), pa.int32()),
+        "rows": pa.array([None] * len(cuts) + [rows.tobytes()], pa.binary()),
+        "sizes": pa.array([None] * len(cuts) + [sizes.astype(np.int64).tobytes()], pa.binary()),
+        "counts": pa.array([None] * len(cuts) + [here.astype(np.int64).tobytes()], pa.binary()),
+        "shingles": pa.array([sets[a:b].tobytes() for a, b in spans] + [None], pa.binary()),
+        "owners": pa.array([np.append(rows, -1)[owner[a:b]].tobytes() for a, b in spans] + [None], pa.binary()),
+        "counted": pa.array([np.packbits(owner[a:b] < 0).tobytes() for a, b in spans] + [None], pa.binary()),
+    })
+
+
 def candidates(docs: DataFrame, fragments: int | None = None) -> DataFrame:
     """``doc_id`` and ``n_shingles`` of all documents, and ``near``: whether
     enough of the leading shingles occur elsewhere for a link to be possible.
 
-    Each task ships one block per fragment.  A shingle that several documents
-    of the task hold is counted there and sent once, so a passage in a third of
-    all documents adds one entry per task to its fragment.
+    The number of fragments follows the amount of text, so that one always fits a task.
+    Each block of documents ships a row per fragment.  A shingle that several documents
+    of the block hold is counted there and sent once, so a passage in a third of
+    all documents adds one entry per block to its fragment.
     """
-    spark = docs.sparkSession
-    fragments = fragments or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if fragments is None:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        fragments = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // FRAGMENT_BYTES))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_docs, n_sets = [], 0, 0
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            for part in slices(batch.column("text"), 1 << 23):
+            for part in slices(batch.column("text")):
                 sets, bounds = shingle_sets(part)
                 sizes = np.diff(bounds)
                 owner = np.repeat(np.arange(len(part)), sizes)
                 lead = np.arange(len(sets)) - bounds[owner] < _leading(sizes)[owner]
-                sets, owner = sets[lead], owner[lead]
-                order = np.argsort(sets, kind="stable")
-                sets, owner = sets[order], owner[order]
-                first = np.ones(len(sets), bool)
-                first[1:] = sets[1:] != sets[:-1]
-                alone = first & np.append(first[1:], True)[: len(first)]
-                here = np.bincount(owner[~alone], minlength=len(part))
-                # -1 stands for a shingle whose documents are counted already.
-                sets, owner = sets[first], np.where(alone, owner, -1)[first]
-                cuts = np.searchsorted(sets, (np.arange(1, fragments, dtype=np.float64) * (2.0**64 / fragments)).astype(np.uint64))
-                cuts = np.concatenate([[0], cuts, [len(sets)]])
-                rows = ids[part.first : part.first + len(part)]
-                target = int(mix(rows[:1].view(np.uint64))[0] % np.uint64(fragments))
-                yield pa.record_batch({
-                    "fragment": pa.array(np.append(np.arange(fragments), target), pa.int32()),
-                    "rows": pa.array([None] * fragments + [rows.tobytes()], pa.binary()),
-                    "sizes": pa.array([None] * fragments + [sizes.astype(np.int64).tobytes()], pa.binary()),
-                    "counts": pa.array([None] * fragments + [here.astype(np.int64).tobytes()], pa.binary()),
-                    "shingles": pa.array([sets[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] + [None], pa.binary()),
-                    "owners": pa.array(
-                        [np.append(rows, -1)[owner[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] + [None], pa.binary()),
-                    "counted": pa.array(
-                        [np.packbits(owner[a:b] < 0).tobytes() for a, b in zip(cuts[:-1], cuts[1:])] + [None], pa.binary()),
-                })
+                held.append((ids[part.first : part.first + len(part)], sizes, sets[lead], n_docs + owner[lead]))
+                n_docs, n_sets = n_docs + len(part), n_sets + len(held[-1][2])
+                if n_sets >= BLOCK_SHINGLES:
+                    yield _fragments(*map(np.concatenate, zip(*held)), fragments)
+                    held, n_docs, n_sets = [], 0, 0
+        if held:
+            yield _fragments(*map(np.concatenate, zip(*held)), fragments)
 
     def count(blocks: pa.Table) -> pa.Table:
         def joined(name: str, kind: type) -> np.ndarray:
