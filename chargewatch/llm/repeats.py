@@ -111,7 +111,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     shared = materialize(counts.where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("differ")), "repeated-anchors")
     rows = materialize(_only(rows, "gram", shared).join(shared, "gram"), "candidate-anchors")
 
-    whole = rows.groupBy("around").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("around")
+    whole = rows.groupBy("around").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("around", F.lit(True).alias("whole"))
     place = F.struct("text_key", "first", "last")
     edges = rows.where("differ").groupBy("around").agg(F.min(place).alias("p")).select("p.text_key", F.struct("around", "p.first", "p.last").alias("edge"))
     edges = materialize(edges.groupBy("text_key").agg(F.collect_list("edge").alias("edges")), "passage-edges")
@@ -119,7 +119,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     again = windows.groupBy("window").agg(F.min("around").alias("a"), F.max("around").alias("b")).where("a <> b").select("window")
     parts = windows.join(again, "window").groupBy("around").agg(F.min("step").alias("low"), F.max("step").alias("high"))
 
-    found = rows.join(whole.withColumn("whole", F.lit(True)), "around", "left").join(parts, "around", "left")
+    # Stored, so that the join can deal out the rows of a passage that very many texts share.
+    marks = whole.unionByName(parts, allowMissingColumns=True).groupBy("around").agg(*[F.max(c).alias(c) for c in ("whole", "low", "high")])
+    found = rows.join(materialize(marks, "passage-marks"), "around")
     start = F.when(F.col("whole"), F.col("first")).otherwise(F.col("first") + F.col("low"))
     end = F.when(F.col("whole"), F.col("last")).otherwise(F.col("first") + F.col("high")) + WINDOW
     found = found.select("text_key", start.alias("start"), end.alias("end")).where("start IS NOT NULL").distinct()
