@@ -42,6 +42,9 @@ def active_subscriptions_by_week(
 ) -> DataFrame:
     """Per week of ``span``: every subscription active throughout it, with its
     schedule and cleaned keyword.  Columns: ``week_start`` + ACTIVE_COLUMNS."""
-    active = active_in_weeks(subscriptions, span)
-    with_schedule = attach_schedules(active, picked)
-    return clean_keywords(with_schedule, config).select("week_start", *ACTIVE_COLUMNS)
+    return with_terms(active_in_weeks(subscriptions, span), picked, config)
+
+
+def with_terms(active: DataFrame, picked: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
+    """Active subscriptions per week with their schedule and cleaned keyword."""
+    return clean_keywords(attach_schedules(active, picked), config).select("week_start", *ACTIVE_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -171,3 +173,21 @@ def approx_distinct_payers(attempts: DataFrame, relative_sd: float = 0.005) -> D
     return rows.groupBy("country_code", "week_start").agg(
         F.approx_count_distinct("msisdn", relative_sd).cast("double").alias("payers")
     )
+
+
+def running_week(payments: DataFrame, first: date, days: int, earlier: int = 4) -> DataFrame:
+    """Delivered paid attempts of the first ``days`` days of the week of ``first``, per
+    country, gateway and operator, against the same days of the ``earlier`` weeks."""
+    start = first - timedelta(days=7 * earlier)
+    in_time = (F.col("timestamp") >= F.lit(start).cast("timestamp_ntz")) & (
+        F.col("timestamp") < F.lit(first + timedelta(days=days)).cast("timestamp_ntz"))
+    paid = payments.where((F.col("dnstatus") == "Delivered") & (F.col("tariff") > 0) & in_time & (F.weekday(F.to_date("timestamp")) < days))
+    now = F.col("timestamp") >= F.lit(first).cast("timestamp_ntz")
+    zero = F.lit(0).cast("decimal(18,4)")
+    sums = paid.groupBy("country_code", "gateway", "operator_code").agg(
+        F.count(F.when(now, 1)).alias("payments"),
+        F.sum(F.when(now, F.col("tariff")).otherwise(zero)).cast("decimal(28,4)").alias("amount"),
+        (F.count(F.when(~now, 1)) / F.lit(float(earlier))).alias("usual_payments"),
+        (F.sum(F.when(~now, F.col("tariff")).otherwise(zero)).cast("double") / F.lit(float(earlier))).alias("usual_amount"),
+    )
+    return sums.withColumn("share", F.when(F.col("usual_payments") > 0, F.col("payments") / F.col("usual_payments")))

@@ -147,6 +147,37 @@ def pair_aggregated(
     return probes.join(keyed, keys, "inner").select(*subs.columns, *names)
 
 
+def paired_histogram(
+    subs: DataFrame,
+    usage: DataFrame,
+    group_cols: Sequence[str],
+    bucket: str = "total_transactions",
+    whole: bool = False,
+    config: AuditConfig = AuditConfig(),
+    period: Sequence[str] = ("week_start",),
+) -> DataFrame:
+    """``users`` per ``group_cols`` and value of ``bucket``, without building a single pair.
+
+    Subscriptions with the same link key pair with the same usage rows.  Both sides are
+    therefore counted per link key first, and the number of pairs is the product of two
+    counts: the id ``Unknown`` of a country joins a few rows per service with a few
+    counts, however many subscriptions and attempts carry it.
+
+    A subscription counts once per usage row it pairs with or, with ``whole``, once for
+    the sum of them; one without pairs counts at 0.
+    """
+    keys = [*period, "country_code", *LINK_KEYS]
+    groups = [*period, *[c for c in group_cols if c not in period]]
+    alike = subscription_link_key(subs, config).groupBy(*dict.fromkeys([*keys, *groups])).agg(F.count(F.lit(1)).alias("_subs"))
+    probes = usage_link_probes(usage, config)
+    if whole:
+        rows = probes.groupBy(*keys).agg(F.sum(bucket).cast("long").alias(bucket), F.lit(1).cast("long").alias("_rows"))
+    else:
+        rows = probes.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_rows"))
+    met = alike.join(rows, keys, "left").withColumn(bucket, F.coalesce(bucket, F.lit(0).cast("long")))
+    return met.groupBy(*groups, bucket).agg(F.sum(F.col("_subs") * F.coalesce("_rows", F.lit(1))).alias("users"))
+
+
 def unpaired_usage(
     usage: DataFrame,
     subs: DataFrame,

@@ -12,22 +12,16 @@ from chargewatch.schemas import SERVICE_KEY
 
 
 def bucket_histogram(
-    members: DataFrame,
+    histogram: DataFrame,
     services: DataFrame,
     bucket: str = "total_transactions",
     period: Sequence[str] = ("week_start",),
 ) -> DataFrame:
-    """Users per service and bucket value; bucket 0 always exists.
-
-    ``members`` are linked rows (one per pair, so fan-out counts); only
-    services present in ``services`` are kept.  The histogram is one grouped
-    aggregate over all members -- partial aggregation collapses it to a few
-    rows per service before the shuffle -- then a join to the services.
-    """
+    """``histogram`` (users per service and bucket value) of the given ``services``,
+    with their attributes; bucket 0 always exists."""
     keys = [*period, *SERVICE_KEY]
-    hist = members.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("users"))
     zero = services.select(*keys, F.lit(0).cast("long").alias(bucket), F.lit(0).cast("long").alias("users"))
-    buckets = hist.unionByName(zero).groupBy(*keys, bucket).agg(F.sum("users").cast("long").alias("users"))
+    buckets = histogram.select(*zero.columns).unionByName(zero).groupBy(*keys, bucket).agg(F.sum("users").cast("long").alias("users"))
     return services.join(buckets, keys, "inner")
 
 
@@ -38,14 +32,14 @@ def reported_services(assignment: DataFrame, countries: DataFrame) -> DataFrame:
 
 def weekly_report(
     assignment: DataFrame,
-    linked: DataFrame,
+    histogram: DataFrame,
     countries: DataFrame,
     bucket: str = "total_transactions",
     period: Sequence[str] = ("week_start",),
 ) -> DataFrame:
     """One row per unmuted service and bucket value with users > 0, plus 0."""
     services = reported_services(assignment, countries)
-    return _ordered(bucket_histogram(linked, services, bucket, period), services, bucket, period)
+    return _ordered(bucket_histogram(histogram, services, bucket, period), services, bucket, period)
 
 
 def _ordered(report: DataFrame, services: DataFrame, bucket: str, period: Sequence[str]) -> DataFrame:
@@ -53,15 +47,6 @@ def _ordered(report: DataFrame, services: DataFrame, bucket: str, period: Sequen
     return report.select(*period, *SERVICE_KEY, *rest, bucket, "users")
 
 
-def collapse_members(linked: DataFrame, period: Sequence[str] = ("week_start",)) -> DataFrame:
-    """One member row per active subscription, usage summed over its pairs."""
-    sub_key = [*period, "country_code", "platform", "accountid"]
-    return linked.groupBy(*sub_key, *[k for k in SERVICE_KEY if k not in sub_key]).agg(
-        F.sum("total_transactions").cast("long").alias("total_transactions"),
-        F.sum("delivered_transactions").cast("long").alias("delivered_transactions"),
-    )
-
-
 def workbook_view(report: DataFrame, attributes: Sequence[str], period: Sequence[str] = ()) -> DataFrame:
     """The reviewer's layout: six keys, attributes, active users, users never
     charged (bucket 0) and users charged at least once (sum of the other
@@ -88,10 +73,12 @@ def workbook_view(report: DataFrame, attributes: Sequence[str], period: Sequence
 
 
 def billing_summary(
-    active: DataFrame, usage: DataFrame, linked: DataFrame, period: Sequence[str] = ("week_start",)
+    active: DataFrame, usage: DataFrame, matched: DataFrame, period: Sequence[str] = ("week_start",)
 ) -> DataFrame:
     """Per country and platform: active subscribers, all billable attempts
-    and attempts matched to active subscribers (fan-out counted)."""
+    and attempts matched to active subscribers (fan-out counted).
+
+    ``matched`` has ``users`` per ``total_transactions``."""
     keys = [*period, "country_code", "platform"]
     act = active.groupBy(*keys).agg(F.count(F.lit(1)).alias("active_users"))
     tot = (
@@ -99,7 +86,7 @@ def billing_summary(
         .groupBy(*keys)
         .agg(F.sum("total_transactions").cast("long").alias("total_transactions"))
     )
-    mat = linked.groupBy(*keys).agg(F.sum("total_transactions").cast("long").alias("matched_transactions"))
+    mat = matched.groupBy(*keys).agg(F.sum(F.col("total_transactions") * F.col("users")).cast("long").alias("matched_transactions"))
     countries = active.select(*period, "country_code").distinct()
     zero = F.lit(0).cast("long")
     return (

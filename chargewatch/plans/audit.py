@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargewatch.config import AuditConfig, WeekSpan
 from chargewatch.operators import active as active_ops
-from chargewatch.operators import linking, report, rules, schedules, subscriptions, usage
+from chargewatch.operators import lifetimes, linking, report, rules, schedules, subscriptions, usage
 from chargewatch.schemas import LINKED_COLUMNS, SERVICE_KEY
 from chargewatch.sinks.versioned import materialize
 from chargewatch.sources.tables import AuditInputs
@@ -92,33 +91,29 @@ class Audit:
         """Per week and service: active users, rule attributes, muted flag."""
         return rules.assign_rules(rules.active_per_service(self.active, PERIOD), self.rules)
 
+    def histogram(self, bucket: str, whole: bool = False, by: tuple[str, ...] = tuple(SERVICE_KEY)) -> DataFrame:
+        """Active users per ``by`` and number of attempts, from counts on both sides of the links."""
+        return linking.paired_histogram(self.active, self.usage, by, bucket, whole, self.config, PERIOD)
+
     @cached_property
     def report(self) -> DataFrame:
-        return report.weekly_report(self.services, self.linked, self.countries, "total_transactions", PERIOD)
+        return self._report("total_transactions")
+
+    def _report(self, bucket: str, whole: bool = False) -> DataFrame:
+        return report.weekly_report(self.services, self.histogram(bucket, whole), self.countries, bucket, PERIOD)
 
     @cached_property
     def collapsed_report(self) -> DataFrame:
-        members = report.collapse_members(self.linked, PERIOD)
-        return report.weekly_report(self.services, members, self.countries, "total_transactions", PERIOD)
+        return self._report("total_transactions", whole=True)
 
     @cached_property
     def delivered_report(self) -> DataFrame:
-        return report.weekly_report(self.services, self.linked, self.countries, "delivered_transactions", PERIOD)
+        return self._report("delivered_transactions")
 
     @cached_property
     def summary(self) -> DataFrame:
-        return report.billing_summary(self.active, self.usage, self.linked, PERIOD)
-
-    def persist(self) -> None:
-        """Keep the week's links and usage for the several outputs written from
-        them.  Lost blocks are recomputed from the plan, so losing an
-        executor costs time, not results."""
-        self.linked_flagged.persist(StorageLevel.MEMORY_AND_DISK)
-        self.usage.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def unpersist(self) -> None:
-        self.linked_flagged.unpersist()
-        self.usage.unpersist()
+        matched = self.histogram("total_transactions", whole=True, by=("country_code", "platform"))
+        return report.billing_summary(self.active, self.usage, matched, PERIOD)
 
     def pair_counts(self) -> DataFrame:
         """Per active subscription: its number of usage pairs and their sums."""
@@ -132,3 +127,17 @@ class Audit:
 def one_week(df: DataFrame) -> DataFrame:
     """Drop the week column from a single-week result."""
     return df.drop("week_start")
+
+
+class PastAudit(Audit):
+    """The audit of past weeks with the subscriptions as they were then, by ``periods`` of the change log."""
+
+    def __init__(self, periods: DataFrame, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.periods = periods
+
+    @cached_property
+    def active(self) -> DataFrame:
+        then = lifetimes.active_then(self.periods, self.span)
+        today = subscriptions.subscriptions_normalized(self.inputs, self.config).drop("operator_code")
+        return self._kept(active_ops.with_terms(today.join(then, lifetimes.SUBSCRIPTION), self.picked_schedules, self.config), "past-active")

@@ -79,13 +79,25 @@ DEPENDS: dict[str, list[str]] = {
     "incremental_usage_merge": [],
     "keyword_mismatches": ["unmatched_attempts", "active_subscriptions"],
     "rule_sheet_issues": ["load_review_rules"],
+    "subscription_history": [],
+    "subscriber_snapshot_changes": ["subscription_history"],
+    "past_subscriptions": ["subscription_history", "sam_accounts_normalized", "mcb_subscriptions_normalized", "picked_schedules"],
+    "historical_weekly_report": [],
+    "attempt_pairs": ["active_subscriptions"],
+    "uncharged_subscribers": ["active_subscriptions", "attempt_pairs"],
+    "missed_revenue_per_service": ["linked_subscriptions", "service_rule_assignment"],
+    "credited": ["sam_accounts_normalized", "mcb_subscriptions_normalized"],
+    "payment_ledger": ["credited"],
+    "revenue_by_signup_cohort": ["credited", "sam_accounts_normalized", "mcb_subscriptions_normalized"],
+    "landed_attempts": [],
+    "running_week_check": ["landed_attempts"],
 }
 
 # Statements built from the weekly report of several weeks (no .sql file).
-COMPOSED = {"weekly_report_backfill", "report_week_over_week"}
+COMPOSED = {"weekly_report_backfill", "report_week_over_week", "historical_weekly_report"}
 
 # Helper statements that are not jobs of their own.
-HELPERS = {"linked_pairs", "subscription_pairs"}
+HELPERS = {"linked_pairs", "subscription_pairs", "past_subscriptions", "attempt_pairs", "credited", "landed_attempts"}
 
 
 # Weeks covered by the history statements: Mondays 2024-01-01 to 2024-03-25.
@@ -97,13 +109,15 @@ def _weeks(first: date, last: date) -> list[date]:
     return [first + timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
 
 
-def _report_of(week: date) -> str:
-    return f"SELECT DATE '{week.isoformat()}' AS week_start, * FROM (\n{expected_sql('weekly_billing_report', week)}\n)"
+def _report_of(week: date, **instead: str) -> str:
+    return f"SELECT DATE '{week.isoformat()}' AS week_start, * FROM (\n{expected_sql('weekly_billing_report', week, **instead)}\n)"
 
 
 def _composed(name: str, week: date) -> str:
     if name == "weekly_report_backfill":
         return "\nUNION ALL\n".join(_report_of(w) for w in _weeks(SPAN_FIRST, SPAN_LAST))
+    if name == "historical_weekly_report":
+        return "\nUNION ALL\n".join(_report_of(w, active_subscriptions="past_subscriptions") for w in _weeks(SPAN_FIRST, SPAN_LAST))
     previous = week - timedelta(days=7)
     key = ["country_code", "platform", "gateway", "operator_code", "service_identifier1", "service_identifier2",
            "frequency"]
@@ -133,24 +147,24 @@ def _body(name: str, week: date) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def _order(name: str, seen: list[str]) -> list[str]:
-    for dep in DEPENDS[name]:
+def _order(name: str, seen: list[str], instead: dict[str, str]) -> list[str]:
+    for dep in DEPENDS[instead.get(name, name)]:
         if dep not in seen:
-            _order(dep, seen)
+            _order(dep, seen, instead)
     if name not in seen:
         seen.append(name)
     return seen
 
 
-def expected_sql(name: str, week: date = date(2024, 3, 11)) -> str:
+def expected_sql(name: str, week: date = date(2024, 3, 11), **instead: str) -> str:
     """The statement for ``name`` with its dependencies inlined, for the week
-    starting on ``week``."""
-    order = _order(name, [])
+    starting on ``week``.  ``instead`` names statements that stand in for others."""
+    order = _order(name, [], instead)
     deps = order[:-1]
     main = _body(name, week)
     if not deps:
         return main
-    ctes = ",\n".join(f"{d} AS (\n{_body(d, week)}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{_body(instead.get(d, d), week)}\n)" for d in deps)
     if main.upper().startswith("WITH "):
         return f"WITH {ctes},\n{main[5:]}"
     return f"WITH {ctes}\n{main}"

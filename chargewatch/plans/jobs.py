@@ -19,17 +19,18 @@ from chargewatch.operators import drilldown as drill
 from chargewatch.operators import history as history_ops
 from chargewatch.operators import identity as identity_ops
 from chargewatch.operators import models as model_ops
-from chargewatch.operators import linking
+from chargewatch.operators import lifetimes, linking, money
 from chargewatch.operators import report as report_ops
 from chargewatch.operators import rules as rule_ops
 from chargewatch.operators import schedules as schedule_ops
 from chargewatch.operators import subscriptions as sub_ops
 from chargewatch.operators import usage as usage_ops
-from chargewatch.plans.audit import Audit, one_week
+from chargewatch.plans.audit import Audit, PastAudit, one_week
 from chargewatch.sinks import reports as report_sink
 from chargewatch.sinks.versioned import default_output_root, materialize
 from chargewatch.schemas import ACTIVE_COLUMNS, LINKED_COLUMNS, SERVICE_KEY, SUBSCRIPTION_COLUMNS, USAGE_COLUMNS
-from chargewatch.sources.tables import AuditInputs
+from chargewatch.sources.tables import AuditInputs, read_table
+from chargewatch.streaming.landing import landed_attempts
 
 # The review date the jobs use when none is given: the audit then covers the
 # week of 2024-03-11 to 2024-03-18.
@@ -393,11 +394,7 @@ def weekly_audit_run(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS
     committed report."""
     audit = week_audit(spark, data_dir, as_of)
     root = output_root or default_output_root(spark, data_dir)
-    audit.persist()
-    try:
-        paths = report_sink.write_week_reports(spark, root, audit.span.weeks, audit.report, audit.summary)
-    finally:
-        audit.unpersist()
+    paths = report_sink.write_week_reports(spark, root, audit.span.weeks, audit.report, audit.summary)
     return spark.read.parquet(f"{paths[audit.span.first]}/report")
 
 
@@ -407,11 +404,7 @@ def weekly_report_backfill(spark: SparkSession, data_dir: str, span: WeekSpan =
     written into one period folder per week; returns all weeks' rows."""
     audit = history_audit(spark, data_dir, span)
     root = output_root or default_output_root(spark, data_dir)
-    audit.persist()
-    try:
-        paths = report_sink.write_week_reports(spark, root, span.weeks, audit.report, audit.summary)
-    finally:
-        audit.unpersist()
+    paths = report_sink.write_week_reports(spark, root, span.weeks, audit.report, audit.summary)
     weeks = [spark.read.parquet(f"{paths[w]}/report").withColumn("week_start", F.lit(w)) for w in span.weeks]
     out = weeks[0]
     for w in weeks[1:]:
@@ -478,3 +471,63 @@ def keyword_mismatches(spark: SparkSession, data_dir: str, as_of: date = REVIEW_
 def rule_sheet_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules with unreadable or inverted thresholds, repeated keys, or that can never match."""
     return diag.rule_sheet_issues(load_review_rules(spark, data_dir))
+
+
+# -- past weeks as they were -----------------------------------------------------------
+
+def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status and operator each subscription had when, from the change log."""
+    return lifetimes.subscription_periods(read_table(spark, data_dir, "subscription_change"))
+
+
+def historical_weekly_report(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN) -> DataFrame:
+    """The weekly report of every week of ``span`` with subscriptions as they then were,
+    so that later changes leave it as it is."""
+    periods = subscription_history(spark, data_dir)
+    rep = PastAudit(periods, AuditInputs.from_dir(spark, data_dir), span, materialize=True).report
+    return rep.select("week_start", *[c for c in rep.columns if c != "week_start"])
+
+
+# -- missed money ------------------------------------------------------------------------
+
+def uncharged_subscribers(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Each active subscriber not charged in the review week, since when, and how often it was tried."""
+    audit = week_audit(spark, data_dir, as_of)
+    span = WeekSpan(HISTORY_SPAN.first, audit.span.last)
+    return money.uncharged_subscribers(one_week(audit.active), audit.inputs.charge_attempts, span, audit.config)
+
+
+def missed_revenue_per_service(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Charges the schedules called for but that were never delivered, and their amount, per service."""
+    audit = week_audit(spark, data_dir, as_of)
+    histogram = audit.histogram("delivered_transactions", whole=True, by=(*SERVICE_KEY, "tariff"))
+    return money.missed_revenue(one_week(histogram), one_week(audit.services))
+
+
+def _credited(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = AuditInputs.from_dir(spark, data_dir)
+    return money.credited_payments(inputs.charge_attempts, sub_ops.subscriptions_normalized(inputs))
+
+
+def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every collected payment with the one subscription it is credited to, if any."""
+    return _credited(spark, data_dir).select(
+        "trx_id", "country_code", "timestamp", "tariff", "owner.who.platform", "owner.who.accountid")
+
+
+def revenue_by_signup_cohort(spark: SparkSession, data_dir: str, span: WeekSpan = HISTORY_SPAN) -> DataFrame:
+    """How many subscribers of each sign-up week pay in each week of their subscription, and how much."""
+    subscriptions = sub_ops.subscriptions_normalized(AuditInputs.from_dir(spark, data_dir))
+    return money.signup_cohorts(subscriptions, _credited(spark, data_dir), span)
+
+
+# The week that is still running, and how many of its days are complete.
+RUNNING_WEEK = date(2024, 4, 1)
+RUNNING_DAYS = 4
+
+
+def running_week_check(spark: SparkSession, data_dir: str, first: date = RUNNING_WEEK, days: int = RUNNING_DAYS) -> DataFrame:
+    """The running week's payments, landed files included, against the same days of earlier weeks."""
+    columns = ["country_code", "gateway", "operator_code", "dnstatus", "tariff", "timestamp"]
+    landed = landed_attempts(read_table(spark, data_dir, "attempt_landing"))
+    return attempt_ops.running_week(_attempts(spark, data_dir).select(*columns).unionByName(landed.select(*columns)), first, days)

@@ -7,20 +7,22 @@ the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewatch.operators import lifetimes
 from chargewatch.operators import usage as usage_ops
 from chargewatch.plans.audit import one_week
-from chargewatch.plans.jobs import REVIEW_AS_OF, week_audit
+from chargewatch.plans.jobs import REVIEW_AS_OF, subscription_history, week_audit
 from chargewatch.schemas import ACTIVE_COLUMNS, USAGE_COLUMNS, USAGE_KEYS
 from chargewatch.sinks.batches import BatchTable
 from chargewatch.sinks.storage import AttemptTable, SnapshotStore, check_attempts, write_sorted
-from chargewatch.sinks.versioned import VersionedFolder, default_output_root, new_run_id
+from chargewatch.sinks.versioned import VersionedFolder, default_output_root, materialize, new_run_id, write_parquet
 from chargewatch.sources.tables import AuditInputs, table_path
 from chargewatch.streaming import attempts as feed
+from chargewatch.streaming.landing import LandedAttempts
 
 # Bumped when a stream's state layout changes, so old checkpoints are not reused.
 STREAM_VERSION = "v2"
@@ -52,6 +54,22 @@ def snapshot_extract(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS
     return store.load_all(extracts, period, countries, refresh)["active_subscriptions"]
 
 
+# The moments between which the stored subscriber snapshot is refreshed.
+SNAPSHOTS = (datetime(2024, 3, 18), datetime(2024, 4, 1))
+
+
+def subscriber_snapshot_changes(spark: SparkSession, data_dir: str, moments: tuple[datetime, datetime] = SNAPSHOTS,
+                                output_root: str | None = None) -> DataFrame:
+    """Store the subscriptions that exist at two moments and return what differs between the stored snapshots."""
+    periods = materialize(subscription_history(spark, data_dir), "subscription-periods")
+    stored = []
+    for moment in moments:
+        folder = VersionedFolder(spark, f"{_root(spark, data_dir, output_root)}/subscribers/{moment:%Y-%m-%dT%H%M%S}")
+        folder.write(lambda path: write_parquet(lifetimes.snapshot_at(periods, moment), path))
+        stored.append(spark.read.parquet(folder.current_path()))
+    return lifetimes.compare_snapshots(*stored)
+
+
 # -- the cleaned attempt table -------------------------------------------------------
 
 def ingest_charge_attempts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -120,6 +138,14 @@ def dedup_attempts_stream(spark: SparkSession, data_dir: str, output_root: str |
     return table.read()
 
 
+def land_attempt_files(spark: SparkSession, source: str, output_root: str, max_files: int = 1000) -> DataFrame:
+    """Take in the attempt files under ``source`` that have landed since the last run;
+    returns the valid attempts of each file's latest delivery."""
+    landed = LandedAttempts(spark, output_root)
+    landed.land(source, max_files)
+    return landed.attempts()
+
+
 # -- incremental merge ----------------------------------------------------------------
 
 def merge_new_usage(folder: VersionedFolder, attempts: DataFrame) -> None:

@@ -126,6 +126,28 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "broadcast_config": BROADCAST_CONFIG,
 }
 
+SUBSCRIPTION_CHANGE = _schema(
+    ("change_id", LongType()),
+    ("country_code", StringType()),
+    ("platform", StringType()),
+    ("accountid", StringType()),
+    ("changed_at", TimestampNTZType()),
+    ("operation", StringType()),
+    ("status", StringType()),
+    ("operator_code", StringType()),
+)
+
+# Lines of delivered attempt files: the file, then the attempt's columns as sent, all text.
+ATTEMPT_LANDING = _schema(
+    ("line_id", LongType()),
+    ("file_name", StringType()),
+    ("landed_at", TimestampNTZType()),
+    *[(field.name, StringType()) for field in CHARGE_ATTEMPTS if field.name != "received_at"],
+)
+
+# Feeds beside the audit's inputs.
+FEED_SCHEMAS: dict[str, StructType] = {"subscription_change": SUBSCRIPTION_CHANGE, "attempt_landing": ATTEMPT_LANDING}
+
 # Columns of a normalized subscription, common to both platforms.
 SUBSCRIPTION_COLUMNS = [
     "country_code",

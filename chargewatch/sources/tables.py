@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargewatch.schemas import INPUT_SCHEMAS
+from chargewatch.schemas import FEED_SCHEMAS, INPUT_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,7 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``<data_dir>/<name>.parquet`` with its schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema((INPUT_SCHEMAS | FEED_SCHEMAS)[name]).parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)

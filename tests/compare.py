@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import duckdb
 
-from chargewatch.schemas import INPUT_SCHEMAS
+from chargewatch.schemas import FEED_SCHEMAS, INPUT_SCHEMAS
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in INPUT_SCHEMAS:
+    for name in INPUT_SCHEMAS | FEED_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
