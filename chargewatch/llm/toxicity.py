@@ -5,8 +5,8 @@ increasing threshold between each grade and the next.  The chance that a text is
 worse than grade k is the logistic function of its weights' sum minus threshold k.
 The result is the expected grade.  With two grades there is one threshold.
 
-Words are hashed.  Only those that tell grades apart on the labelled sample get a
-weight, so rare words of a few labelled texts have no say.
+Words are hashed.  The less a word tells grades apart on the labelled sample, the more
+its weight is shrunk, so rare words of a few labelled texts have little say.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from chargewatch.llm.labels import labelled_sample
 from chargewatch.llm.words import TextSlice, slices
 
 FEATURE_BITS = 20
-# Standard errors by which the mean grade of texts with a word must differ from the rest's.
-MIN_SIGNAL = 6.0
 STEPS = 300
-RIDGE = 0.01
+# Penalty of a word whose texts differ from the rest by one standard error in their mean grade;
+# it falls with the fourth power of that difference.
+RIDGE = 100.0
 
 
 @dataclass
@@ -70,7 +70,9 @@ def fit_grades(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Grad
     owner, word = np.repeat(np.arange(len(rows)), sizes), np.concatenate(rows["words"].tolist()).astype(np.int64)
     n = np.bincount(word, minlength=1 << FEATURE_BITS)
     apart = np.bincount(word, grade[owner] - grade.mean(), len(n)) / (grade.std() * np.sqrt(np.maximum(n, 1)))
-    telling = np.abs(apart) >= MIN_SIGNAL
+    ridge = RIDGE / np.maximum(np.abs(apart), 1.0) ** 4
+    # Below one standard error nothing is left of a weight, so these words need no place in memory.
+    telling = np.abs(apart) >= 1
     owner, word = owner[telling[word]], word[telling[word]]
 
     share = np.clip(np.cumsum(np.bincount(grade))[:-1] / len(grade), 1e-6, 1 - 1e-6)
@@ -83,7 +85,7 @@ def fit_grades(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Grad
         below, upto = logistic(edges[grade] - sums), logistic(edges[grade + 1] - sums)
         below[grade == 0], upto[grade == len(levels) - 1] = 0, 1
         likely = np.maximum(upto - below, 1e-9)
-        slope = np.bincount(word, (below + upto - 1)[owner], len(n)) - RIDGE * len(rows) ** 0.5 * model.weights
+        slope = np.bincount(word, (below + upto - 1)[owner], len(n)) - ridge * model.weights
         rise = np.bincount(grade, upto * (1 - upto) / likely, len(levels))[:-1]
         rise -= np.bincount(grade, below * (1 - below) / likely, len(levels))[1:]
         speed_w += slope**2

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chargewatch.llm import boosting, language, quality, toxicity
@@ -55,3 +56,15 @@ def test_quality_model(spark, sf_medium):
     good = got.where("NOT base_failed")
     assert good.where("kept = (quality > 0)").count() >= 0.95 * good.count()
     assert quality.fit_quality(docs, labels.where("false")) is None
+
+
+@pytest.mark.parametrize("size, caught", [("sf0.001", 0), ("sf0.01", 0.6)])
+def test_toxicity_of_texts_held_out_from_the_labels(spark, sf_small, size, caught):
+    """Few labels may leave toxic texts unseen, but must not condemn clean ones."""
+    folder = sf_small.replace("sf0.001", size)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic IS NOT NULL").withColumn("known", F.expr("crc32(CAST(doc_id AS STRING)) % 2 = 0"))
+    graded = toxicity.grade_documents(docs, toxicity.fit_grades(docs, labels.where("known")))
+    rows = graded.withColumnRenamed("toxic", "found").join(labels.where("NOT known"), "doc_id").select("toxic", "found").collect()
+    clean, toxic = ([r["found"] for r in rows if r["toxic"] == grade] for grade in (0, 1))
+    assert sum(clean) <= 0.05 * len(clean) and sum(toxic) >= caught * len(toxic)
