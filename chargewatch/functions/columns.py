@@ -42,9 +42,12 @@ def billing_frequency(days: Column | str) -> Column:
 
 
 def parse_threshold(text: Column | str) -> Column:
-    """A typed threshold as a double; text that is not a number becomes NULL."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.trim(col).try_cast("double")
+    """A typed threshold as a double; text that is not a number becomes NULL.
+
+    Spark alone would also read ``5d``, ``NaN`` and ``Infinity``.
+    """
+    col = F.trim(F.col(text) if isinstance(text, str) else text)
+    return F.when(col.rlike(r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"), col).try_cast("double")
 
 
 def delivered_flag(status: Column | str = "dnstatus") -> Column:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from chargewatch.functions.columns import parse_threshold
 from chargewatch.config import WeekSpan
-from chargewatch.functions.columns import billing_frequency
+from chargewatch.functions.columns import billing_frequency, parse_threshold
 from chargewatch.operators import drilldown, linking, rules, subscriptions
 from chargewatch.plans.audit import Audit, one_week
 from tests.builders import inputs, table, ts
@@ -194,3 +195,9 @@ def test_drilldown_service_unsupplied_keys_are_free(spark):
     assert drilldown.drilldown_service(linked, {"country_code": "MY"}).count() == 2
     assert drilldown.drilldown_service(linked, {"operator_code": "OP"}).count() == 2
     assert drilldown.drilldown_service(linked, {}).count() == 3
+
+
+@pytest.mark.parametrize("text, number", [(" 2 ", 2.0), ("1.5", 1.5), ("-1", -1.0), ("5d", None), ("NaN", None), ("Infinity", None), ("n/a", None), ("", None), (None, None)])
+def test_thresholds_are_numbers_or_nothing(spark, text, number):
+    row = spark.createDataFrame([(text,)], "t string").select(parse_threshold("t")).first()
+    assert row[0] == number
