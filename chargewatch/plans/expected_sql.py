@@ -85,6 +85,8 @@ DEPENDS: dict[str, list[str]] = {
     "historical_weekly_report": [],
     "attempt_pairs": ["active_subscriptions"],
     "uncharged_subscribers": ["active_subscriptions", "attempt_pairs"],
+    "miskeyed_msisdns": ["unmatched_attempts", "active_subscriptions"],
+    "zero_charge_causes": ["linked_subscriptions", "service_rule_assignment", "review_countries", "usage_per_user", "picked_schedules"],
     "missed_revenue_per_service": ["linked_subscriptions", "service_rule_assignment"],
     "credited": ["sam_accounts_normalized", "mcb_subscriptions_normalized"],
     "payment_ledger": ["credited"],

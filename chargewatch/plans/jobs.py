@@ -19,7 +19,7 @@ from chargewatch.operators import drilldown as drill
 from chargewatch.operators import history as history_ops
 from chargewatch.operators import identity as identity_ops
 from chargewatch.operators import models as model_ops
-from chargewatch.operators import lifetimes, linking, money
+from chargewatch.operators import causes, lifetimes, linking, money
 from chargewatch.operators import report as report_ops
 from chargewatch.operators import rules as rule_ops
 from chargewatch.operators import schedules as schedule_ops
@@ -468,6 +468,13 @@ def keyword_mismatches(spark: SparkSession, data_dir: str, as_of: date = REVIEW_
     return diag.keyword_mismatches(unmatched, one_week(audit.active), audit.config)
 
 
+def miskeyed_msisdns(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Unmatched usage whose number is one digit away from an active subscriber's."""
+    audit = week_audit(spark, data_dir, as_of)
+    unmatched = one_week(linking.unpaired_usage(audit.usage, audit.active, audit.config))
+    return causes.miskeyed_msisdns(unmatched, one_week(audit.active), audit.config)
+
+
 def rule_sheet_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules with unreadable or inverted thresholds, repeated keys, or that can never match."""
     return diag.rule_sheet_issues(load_review_rules(spark, data_dir))
@@ -497,6 +504,15 @@ def uncharged_subscribers(spark: SparkSession, data_dir: str, as_of: date = REVI
     return money.uncharged_subscribers(one_week(audit.active), audit.inputs.charge_attempts, span, audit.config)
 
 
+def zero_charge_causes(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
+    """Why subscribers were never charged: the report's zero bucket per service and likely cause."""
+    audit = week_audit(spark, data_dir, as_of)
+    _, uncharged = linking.pair(audit.active, audit.usage, {}, audit.config)
+    services = report_ops.reported_services(one_week(audit.services), audit.countries)
+    earlier = causes.attempts_before(audit.inputs.charge_attempts, audit.span)
+    return causes.zero_charge_causes(one_week(uncharged), services, audit.picked_schedules, audit.usage, earlier)
+
+
 def missed_revenue_per_service(spark: SparkSession, data_dir: str, as_of: date = REVIEW_AS_OF) -> DataFrame:
     """Charges the schedules called for but that were never delivered, and their amount, per service."""
     audit = week_audit(spark, data_dir, as_of)
