@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,8 @@ FRAGMENTS = 8
 # Text per fragment of the search for candidates, and leading shingles that are sent together.
 FRAGMENT_BYTES = 1 << 25
 BLOCK_SHINGLES = 1 << 19
+# Shingles per fragment when the sets that hold them are counted.
+FRAGMENT_SHINGLES = 1 << 21
 # Logarithm of the ratio of sizes that share a hub.
 HUB_SPAN = 0.1
 # 64-bit words of a set's sketch, which has a bit for the hash of each member.
@@ -109,6 +112,21 @@ def _leading(sizes: np.ndarray) -> np.ndarray:
     return np.minimum(sizes, sizes - needed + (sizes * EXTRA_PREFIX).astype(np.int64) + 1)
 
 
+def _fragment_of(shingles: np.ndarray, fragments: int) -> np.ndarray:
+    """The contiguous hash range, out of ``fragments`` equal ones, that each shingle lies in."""
+    return np.minimum((shingles.astype(np.float64) * (fragments / 2.0**64)).astype(np.int64), fragments - 1)
+
+
+def _runs_of(values: np.ndarray) -> list[tuple[int, int]]:
+    """Bounds of the runs of equal values."""
+    cuts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+    return list(zip(cuts, np.append(cuts[1:], len(values))))
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
+
+
 def _fragments(rows: np.ndarray, sizes: np.ndarray, sets: np.ndarray, owner: np.ndarray, fragments: int) -> pa.RecordBatch:
     """A block of documents cut into fragments: leading shingles ``sets`` with the ``owner`` of each."""
     order = np.argsort(sets, kind="stable")
@@ -119,16 +137,20 @@ def _fragments(rows: np.ndarray, sizes: np.ndarray, sets: np.ndarray, owner: np.
     here = np.bincount(owner[~alone], minlength=len(rows))
     # -1 stands for a shingle whose documents are counted already.
     sets, owner = sets[first], np.where(alone, owner, -1)[first]
-    fragment = (sets.astype(np.float64) * (fragments / 2.0**64)).astype(np.int64)
-    cuts = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1])) if len(sets) else np.zeros(0, np.int64)
-    spans = list(zip(cuts, np.append(cuts[1:], len(sets))))
+    fragment = _fragment_of(sets, fragments)
+    order = np.lexsort((owner, fragment))
+    sets, owner, fragment = sets[order], owner[order], fragment[order]
+    # Within a fragment 32 bits tell shingles apart; a rare mix-up only raises a bound.
+    place = (sets * np.uint64(fragments) >> np.uint64(32)).astype(np.uint32)
+    spans = _runs_of(fragment)
+    cuts = np.array([a for a, _ in spans], np.int64)
     target = int(mix(rows[:1].view(np.uint64))[0] % np.uint64(fragments))
     return pa.record_batch({
         "fragment": pa.array(np.append(fragment[cuts], target), pa.int32()),
         "rows": pa.array([None] * len(cuts) + [rows.tobytes()], pa.binary()),
         "sizes": pa.array([None] * len(cuts) + [sizes.astype(np.int64).tobytes()], pa.binary()),
         "counts": pa.array([None] * len(cuts) + [here.astype(np.int64).tobytes()], pa.binary()),
-        "shingles": pa.array([sets[a:b].tobytes() for a, b in spans] + [None], pa.binary()),
+        "shingles": pa.array([place[a:b].tobytes() for a, b in spans] + [None], pa.binary()),
         "owners": pa.array([np.append(rows, -1)[owner[a:b]].tobytes() for a, b in spans] + [None], pa.binary()),
         "counted": pa.array([np.packbits(owner[a:b] < 0).tobytes() for a, b in spans] + [None], pa.binary()),
     })
@@ -141,7 +163,8 @@ def candidates(docs: DataFrame, fragments: int | None = None) -> DataFrame:
     The number of fragments follows the amount of text, so that one always fits a task.
     Each block of documents ships a row per fragment.  A shingle that several documents
     of the block hold is counted there and sent once, so a passage in a third of
-    all documents adds one entry per block to its fragment.
+    all documents adds one entry per block to its fragment.  Fragments answer with one
+    row of counts per group of documents.
     """
     if fragments is None:
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -165,11 +188,8 @@ def candidates(docs: DataFrame, fragments: int | None = None) -> DataFrame:
             yield _fragments(*map(np.concatenate, zip(*held)), fragments)
 
     def count(blocks: pa.Table) -> pa.Table:
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(x for x in blocks.column(name).to_pylist() if x), kind)
-
-        sets, owner = joined("shingles", np.uint64), joined("owners", np.int64)
-        counted = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(x) // 8).astype(bool)
+        sets, owner = _joined(blocks["shingles"], np.uint32), _joined(blocks["owners"], np.int64)
+        counted = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(x) // 4).astype(bool)
                    for bits, x in zip(blocks.column("counted").to_pylist(), blocks.column("shingles").to_pylist()) if x]
         counted = np.concatenate(counted) if counted else np.zeros(0, bool)
         order = np.argsort(sets, kind="stable")
@@ -178,18 +198,28 @@ def candidates(docs: DataFrame, fragments: int | None = None) -> DataFrame:
         shared[order[1:][same]] = True
         shared[order[:-1][same]] = True
         found, n = np.unique(owner[shared & ~counted], return_counts=True)
-        rows, sizes, here = joined("rows", np.int64), joined("sizes", np.int64), joined("counts", np.int64)
-        return pa.table({
-            "doc_id": pa.array(np.concatenate([rows, found]), pa.int64()),
-            "n_shingles": pa.array(np.concatenate([sizes, np.zeros(len(found), np.int64)]), pa.int64()),
-            "shared": pa.array(np.concatenate([here, n]).astype(np.int64), pa.int64()),
+        rows, sizes, here = (_joined(blocks[name], np.int64) for name in ("rows", "sizes", "counts"))
+        rows, sizes, shared = np.append(rows, found), np.append(sizes, np.zeros(len(found), np.int64)), np.append(here, n)
+        group = (mix(rows.view(np.uint64)) % np.uint64(fragments)).astype(np.int64)
+        order = np.lexsort((rows, group))
+        spans = _runs_of(group[order])
+        return pa.table({"group": pa.array([group[order[a]] for a, _ in spans], pa.int32())} | {
+            name: pa.array([values[order[a:b]].astype(np.int64).tobytes() for a, b in spans], pa.binary())
+            for name, values in (("rows", rows), ("sizes", sizes), ("shared", shared))
         })
 
+    def total(parts: pa.Table) -> pa.Table:
+        rows, where = np.unique(_joined(parts["rows"], np.int64), return_inverse=True)
+        sizes, shared = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        np.maximum.at(sizes, where, _joined(parts["sizes"], np.int64))
+        np.add.at(shared, where, _joined(parts["shared"], np.int64))
+        return pa.table({"doc_id": rows, "n_shingles": sizes, "shared": shared})
+
     blocks = docs.select("doc_id", "text").mapInArrow(
         split, "fragment int, rows binary, sizes binary, counts binary, shingles binary, owners binary, counted binary"
     )
-    counts = blocks.groupBy("fragment").applyInArrow(count, "doc_id long, n_shingles long, shared long")
-    summed = counts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("shared").alias("shared"))
+    counts = blocks.groupBy("fragment").applyInArrow(count, "group int, rows binary, sizes binary, shared binary")
+    summed = counts.groupBy("group").applyInArrow(total, "doc_id long, n_shingles long, shared long")
     least = F.floor(F.col("n_shingles") * (EXTRA_PREFIX * MIN_PERCENT / 100) - 1e-6)
     return summed.select("doc_id", "n_shingles", (F.col("shared") >= F.greatest(F.lit(1), least)).alias("near"))
 
@@ -200,24 +230,86 @@ def _sketches_agree() -> Column:
     return (100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * (F.col("size_a") + F.col("size_b"))
 
 
-def _needed(size: Column) -> Column:
-    return F.ceil(size * MIN_PERCENT / 100)
+def _blocks(sets: DataFrame) -> DataFrame:
+    """``sets`` packed into blocks of about ``BLOCK_SHINGLES`` members."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            nodes = batch.column("node").to_numpy(zero_copy_only=False).astype(np.int64)
+            members = batch.column("shingles").flatten().to_numpy(zero_copy_only=False)
+            sizes = batch.column("shingles").value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            bounds = np.append(0, np.cumsum(sizes))
+            for a, b in _runs_of(bounds[:-1] // BLOCK_SHINGLES):
+                yield pa.record_batch({
+                    "block": pa.array([block], pa.int64()),
+                    "nodes": pa.array([nodes[a:b].tobytes()], pa.binary()),
+                    "sizes": pa.array([sizes[a:b].tobytes()], pa.binary()),
+                    "members": pa.array([members[bounds[a] : bounds[b]].tobytes()], pa.binary()),
+                })
+                block += 1
+
+    return sets.select("node", "shingles").mapInArrow(pack, "block long, nodes binary, sizes binary, members binary")
 
 
 def leading_shingles(sets: DataFrame) -> DataFrame:
     """``shingle``, ``node``, ``size`` and ``left`` for the shared shingles among the
     first of each set, ordered from rare to common, that any linked set must also
-    have; ``left`` counts the set's shingles from this one on."""
-    tokens = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    common = materialize(tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "shingle-counts")
-    shared = tokens.join(common, "shingle").groupBy("node", "size").agg(
-        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared")
-    )
-    # Shingles of one set alone come first in the order and cannot be met elsewhere.
-    length = F.col("size") - _needed(F.col("size")) + 1 - (F.col("size") - F.size("shared"))
-    return shared.where(length > 0).select(
-        "node", "size", F.size("shared").alias("n"), F.posexplode(F.slice("shared", F.lit(1), length.cast("int"))).alias("at", "s")
-    ).select("node", "size", F.col("s.shingle").alias("shingle"), (F.col("n") - F.col("at")).alias("left"))
+    have; ``left`` counts the set's shingles from this one on.
+
+    Blocks of sets send each of their shingles once to its fragment, with the number of
+    sets that hold it, and get back the totals of those that occur in several sets.
+    """
+    blocks = materialize(_blocks(sets), "set-blocks")
+    n = sets.agg(F.sum("size")).first()[0] or 0
+    fragments = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n // FRAGMENT_SHINGLES))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, members in zip(batch.column("block").to_pylist(), batch.column("members").to_pylist()):
+                shingles, holders = np.unique(np.frombuffer(members, np.uint64), return_counts=True)
+                fragment = _fragment_of(shingles, fragments)
+                spans = _runs_of(fragment)
+                yield pa.record_batch({
+                    "fragment": pa.array([fragment[a] for a, _ in spans], pa.int32()),
+                    "block": pa.array([block] * len(spans), pa.int64()),
+                    "shingles": pa.array([shingles[a:b].tobytes() for a, b in spans], pa.binary()),
+                    "holders": pa.array([holders[a:b].astype(np.int64).tobytes() for a, b in spans], pa.binary()),
+                })
+
+    def tally(parts: pa.Table) -> pa.Table:
+        shingles, where = np.unique(_joined(parts["shingles"], np.uint64), return_inverse=True)
+        totals = np.zeros(len(shingles), np.int64)
+        np.add.at(totals, where, _joined(parts["holders"], np.int64))
+        bounds = np.append(0, np.cumsum([len(x) // 8 for x in parts["shingles"].to_pylist()]))
+        common = [where[a:b][totals[where[a:b]] > 1] for a, b in zip(bounds, bounds[1:])]
+        return pa.table({
+            "block": parts["block"],
+            "shingles": pa.array([shingles[x].tobytes() for x in common], pa.binary()),
+            "holders": pa.array([totals[x].tobytes() for x in common], pa.binary()),
+        })
+
+    def lead(block: pa.Table, common: pa.Table) -> pa.Table:
+        nodes, sizes = _joined(block["nodes"], np.int64), _joined(block["sizes"], np.int64)
+        members, known = _joined(block["members"], np.uint64), _joined(common["shingles"], np.uint64)
+        order = np.argsort(known)
+        known, holders = known[order], _joined(common["holders"], np.int64)[order]
+        at = np.searchsorted(known, members)
+        shared = np.append(known, 0)[at] == members
+        shared &= at < len(known)
+        owner, members, holders = np.repeat(np.arange(len(nodes)), sizes)[shared], members[shared], holders[at[shared]]
+        order = np.lexsort((members, holders, owner))
+        owner, members = owner[order], members[order]
+        n = np.bincount(owner, minlength=len(nodes))
+        rank = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
+        # Shingles of one set alone come first in the order and cannot be met elsewhere.
+        first = rank < (n - -(-sizes * MIN_PERCENT // 100) + 1)[owner]
+        owner = owner[first]
+        return pa.table({"node": nodes[owner], "size": sizes[owner], "shingle": members[first].view(np.int64), "left": n[owner] - rank[first]})
+
+    parts = blocks.select("block", "members").mapInArrow(split, "fragment int, block long, shingles binary, holders binary")
+    common = parts.groupBy("fragment").applyInArrow(tally, "block long, shingles binary, holders binary")
+    return blocks.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(lead, "node long, size long, shingle long, left long")
 
 
 def _can_link(a: str, b: str) -> Column:
@@ -226,16 +318,16 @@ def _can_link(a: str, b: str) -> Column:
     return (100 + MIN_PERCENT) * most >= MIN_PERCENT * (F.col(f"size_{a}") + F.col(f"size_{b}"))
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def set_pieces(sets: DataFrame) -> DataFrame:
+    """Each set cut into its shingles per fragment."""
+    here = F.filter("shingles", lambda x: F.shiftrightunsigned(x, 64 - (FRAGMENTS - 1).bit_length()) == F.col("fragment"))
+    fragments = F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment")
+    return sets.select("node", "size", "shingles", fragments).select("node", "size", "fragment", here.alias("piece")).where(F.size("piece") > 0)
+
+
+def linked(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough: overlaps are counted
     per fragment and summed per pair."""
-    fragment = F.shiftrightunsigned(F.col("shingle"), 64 - (FRAGMENTS - 1).bit_length())
-    pieces = materialize(
-        sets.select("node", "size", F.explode("shingles").alias("shingle"))
-        .groupBy("node", "size", fragment.alias("fragment"))
-        .agg(F.collect_list("shingle").alias("piece")),
-        "shingle-fragments",
-    )
     left = pieces.select(F.col("node").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("piece").alias("piece_a"))
     right = pieces.select(F.col("node").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("piece").alias("piece_b"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
@@ -267,6 +359,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "node", F.col("n_shingles").alias("size"), "sketch", "shingles").dropDuplicates(["node", "size"])
     sets = materialize(sets, "distinct-sets")
 
+    pieces = materialize(set_pieces(sets), "shingle-fragments")
+
     leading = materialize(leading_shingles(sets), "leading-shingles")
     # A hub for each shingle and range of sizes; sets meet that of their own range and of the next.
     span = F.floor(F.log(F.col("size").cast("double")) / HUB_SPAN)
@@ -274,7 +368,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spans = leading.select("shingle", F.col("node").alias("a"), F.explode(F.array(span, span + 1)).alias("span"))
     pairs = spans.join(hubs, ["shingle", "span"]).where(F.col("a") != F.col("b"))
     pairs = materialize(pairs.select("a", "b").distinct(), "hub-pairs")
-    links = materialize(linked(pairs, sets), "hub-links")
+    links = materialize(linked(pairs, pieces), "hub-links")
 
     reached = connected_components(links).withColumnRenamed("component", "group")
     placed = leading.join(reached, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -286,7 +380,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     possible = (F.col("group_a") < F.col("group_b")) & _can_link("a", "b") & _sketches_agree()
     rest = a.join(b, "shingle").where(possible)
     rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(linked(materialize(rest, "open-pairs"), sets)).unionByName(same)
+    links = links.unionByName(linked(materialize(rest, "open-pairs"), pieces)).unionByName(same)
 
     found = materialize(connected_components(links), "near-duplicate-groups")
     return counted.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
