@@ -47,8 +47,8 @@ BLOCK_SHINGLES = 1 << 19
 FRAGMENT_SHINGLES = 1 << 21
 # Logarithm of the ratio of sizes that share a hub.
 HUB_SPAN = 0.1
-# 64-bit words of a set's sketch, which has a bit for the hash of each member.
-SKETCH_WORDS = 4
+# 64-bit words of a set's sketch, in which every member flips one bit.
+SKETCH_WORDS = 16
 
 
 def shingle_sets(part: TextSlice, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +90,7 @@ def _with_sets(docs: DataFrame) -> DataFrame:
                 more = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets ^ np.uint64(2)), dtype=np.uint64)])
                 text = np.repeat(np.arange(len(part)), np.diff(bounds))
                 sketch = np.zeros((len(part), SKETCH_WORDS), np.uint64)
-                np.bitwise_or.at(sketch, (text, (sets >> np.uint64(6)) % np.uint64(SKETCH_WORDS)), np.uint64(1) << (sets & np.uint64(63)))
+                np.bitwise_xor.at(sketch, (text, (sets >> np.uint64(6)) % np.uint64(SKETCH_WORDS)), np.uint64(1) << (sets & np.uint64(63)))
                 key = np.stack([np.diff(x[bounds]) for x in (sums, more)], axis=1).tobytes()
                 yield pa.record_batch({
                     "doc_id": ids,
@@ -225,7 +225,7 @@ def candidates(docs: DataFrame, fragments: int | None = None) -> DataFrame:
 
 
 def _sketches_agree() -> Column:
-    """Whether two sets can link by their sketches: each differing bit is a member that only one has."""
+    """Whether two sets can link by their sketches: each differing bit takes a member that only one has."""
     apart = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
     return (100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * (F.col("size_a") + F.col("size_b"))
 
@@ -353,10 +353,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     counted = materialize(candidates(docs), "shingle-candidates")
     near = counted.where("near").select("doc_id")
     members = materialize(_with_sets(docs.join(near, "doc_id", "left_semi")).where("n_shingles > 0"), "shingle-sets")
-    nodes = materialize(members.groupBy("set_key").agg(F.min("doc_id").alias("node")), "shingle-nodes")
+    nodes = materialize(members.groupBy("set_key", F.col("n_shingles").alias("size")).agg(F.min("doc_id").alias("node")), "shingle-nodes")
     same = members.select("doc_id", "set_key").join(nodes, "set_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    sets = members.join(nodes, (members["doc_id"] == nodes["node"]) & (members["set_key"] == nodes["set_key"])).select(
-        "node", F.col("n_shingles").alias("size"), "sketch", "shingles").dropDuplicates(["node", "size"])
+    chosen = nodes.groupBy("node", "size").agg(F.min("set_key").alias("set_key"))
+    # The keys of the join serve for leaving out repeated rows too, so sets are shuffled once.
+    sets = chosen.join(members.withColumnRenamed("doc_id", "node").drop("n_shingles"), ["node", "set_key"])
+    sets = sets.dropDuplicates(["node", "set_key"]).select("node", "size", "sketch", "shingles")
     sets = materialize(sets, "distinct-sets")
 
     pieces = materialize(set_pieces(sets), "shingle-fragments")
@@ -367,7 +369,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = leading.groupBy("shingle", span.alias("span")).agg(F.min("node").alias("b"))
     spans = leading.select("shingle", F.col("node").alias("a"), F.explode(F.array(span, span + 1)).alias("span"))
     pairs = spans.join(hubs, ["shingle", "span"]).where(F.col("a") != F.col("b"))
-    pairs = materialize(pairs.select("a", "b").distinct(), "hub-pairs")
+    a, b = (sets.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("size", "sketch")]) for x in "ab")
+    # Sets that share a common shingle by chance go before any of their members are sent.
+    pairs = pairs.select("a", "b").distinct().join(a, "a").join(b, "b").where(_sketches_agree()).select("a", "b").distinct()
+    pairs = materialize(pairs, "hub-pairs")
     links = materialize(linked(pairs, pieces), "hub-links")
 
     reached = connected_components(links).withColumnRenamed("component", "group")
