@@ -31,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargewatch.llm.bitmaps import bitmap, has
 from chargewatch.llm.words import NON_SPACE, RangeHash, TextSlice, grams, mix, runs, slices
 from chargewatch.operators.components import connected_components
 from chargewatch.sinks.versioned import materialize
@@ -78,11 +79,13 @@ def shingle_sets(part: TextSlice, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
     return members, np.searchsorted(owner, np.arange(len(part) + 1))
 
 
-def _with_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``sketch`` and the set itself."""
+def _with_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``sketch`` and the set
+    itself, of documents whose id may be in the bitmap ``wanted``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(has(wanted, batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64))))
             for part in slices(batch.column("text")):
                 sets, bounds = shingle_sets(part)
                 ids = batch.column("doc_id").slice(part.first, len(part))
@@ -352,7 +355,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     counted = materialize(candidates(docs), "shingle-candidates")
     near = counted.where("near").select("doc_id")
-    members = materialize(_with_sets(docs.join(near, "doc_id", "left_semi")).where("n_shingles > 0"), "shingle-sets")
+    # The bitmap keeps most other texts out of the join, whatever its size lets through.
+    members = _with_sets(docs, bitmap(near, "doc_id")).where("n_shingles > 0").join(near, "doc_id", "left_semi")
+    members = materialize(members, "shingle-sets")
     nodes = materialize(members.groupBy("set_key", F.col("n_shingles").alias("size")).agg(F.min("doc_id").alias("node")), "shingle-nodes")
     same = members.select("doc_id", "set_key").join(nodes, "set_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     chosen = nodes.groupBy("node", "size").agg(F.min("set_key").alias("set_key"))
