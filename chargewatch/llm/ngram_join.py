@@ -356,13 +356,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     counted = materialize(candidates(docs), "shingle-candidates")
     near = counted.where("near").select("doc_id")
     # The bitmap keeps most other texts out of the join, whatever its size lets through.
-    members = _with_sets(docs, bitmap(near, "doc_id")).where("n_shingles > 0").join(near, "doc_id", "left_semi")
-    members = materialize(members, "shingle-sets")
+    members = _with_sets(docs, bitmap(near, "doc_id")).where("n_shingles > 0").select("doc_id", "n_shingles", "set_key")
+    members = materialize(members.join(near, "doc_id", "left_semi"), "set-keys")
     nodes = materialize(members.groupBy("set_key", F.col("n_shingles").alias("size")).agg(F.min("doc_id").alias("node")), "shingle-nodes")
     same = members.select("doc_id", "set_key").join(nodes, "set_key").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    chosen = nodes.groupBy("node", "size").agg(F.min("set_key").alias("set_key"))
+    chosen = materialize(nodes.groupBy("node", "size").agg(F.min("set_key").alias("set_key")), "chosen-sets")
+    # Only now are sets sent, one for all its copies: hashing their texts again costs less than a shuffle of every copy's set.
     # The keys of the join serve for leaving out repeated rows too, so sets are shuffled once.
-    sets = chosen.join(members.withColumnRenamed("doc_id", "node").drop("n_shingles"), ["node", "set_key"])
+    sets = chosen.join(_with_sets(docs, bitmap(chosen, "node")).withColumnRenamed("doc_id", "node").drop("n_shingles"), ["node", "set_key"])
     sets = sets.dropDuplicates(["node", "set_key"]).select("node", "size", "sketch", "shingles")
     sets = materialize(sets, "distinct-sets")
 
