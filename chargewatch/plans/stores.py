@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewatch.operators import lifetimes
-from chargewatch.operators import usage as usage_ops
 from chargewatch.plans.audit import one_week
 from chargewatch.plans.jobs import REVIEW_AS_OF, subscription_history, week_audit
 from chargewatch.schemas import ACTIVE_COLUMNS, USAGE_COLUMNS, USAGE_KEYS
 from chargewatch.sinks.batches import BatchTable
 from chargewatch.sinks.storage import AttemptTable, SnapshotStore, check_attempts, write_sorted
-from chargewatch.sinks.versioned import VersionedFolder, default_output_root, materialize, new_run_id, write_parquet
+from chargewatch.sinks.versioned import VersionedFolder, default_output_root, materialize, write_parquet
+from chargewatch.sinks.weekly import WeeklyUsageTable
 from chargewatch.sources.tables import AuditInputs, table_path
 from chargewatch.streaming import attempts as feed
 from chargewatch.streaming.landing import LandedAttempts
@@ -132,10 +132,10 @@ def attempt_volume_hourly_stream(spark: SparkSession, data_dir: str, output_root
 def dedup_attempts_stream(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Every distinct attempt row of the stream, stored once."""
     stream = feed.attempts_stream(spark, _source(data_dir))
-    path, checkpoint = _stream_paths(spark, data_dir, output_root, "distinct_attempts")
-    table = BatchTable(spark, path, stream.schema)
+    path, checkpoint = _stream_paths(spark, data_dir, output_root, "distinct_attempts_by_arrival")
+    table = feed.distinct_attempts_table(spark, path)
     feed.run_available(stream, table, checkpoint, lambda batch: feed.unseen_attempts(batch, table))
-    return table.read()
+    return table.read().drop(feed.ARRIVED_ON)
 
 
 def land_attempt_files(spark: SparkSession, source: str, output_root: str, max_files: int = 1000) -> DataFrame:
@@ -148,54 +148,8 @@ def land_attempt_files(spark: SparkSession, source: str, output_root: str, max_f
 
 # -- incremental merge ----------------------------------------------------------------
 
-def merge_new_usage(folder: VersionedFolder, attempts: DataFrame) -> None:
-    """Merge what has arrived since the last merge into the weekly usage table.
-
-    The batches are dates of arrival, each stored apart.  The newest date may
-    still be filling, so the next merge counts it again and replaces it; earlier
-    dates are closed and are not read again.
-    """
-    commits = folder.commits()
-    since = commits[-1]["until"] if commits else None
-    new = attempts.where(F.col("received_at").isNotNull() & F.col("timestamp").isNotNull() & (F.col("tariff") > 0))
-    if since:
-        new = new.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
-    rows = usage_ops.with_usage_keys(new.withColumns(
-        {"week_start": usage_ops.week_start("timestamp"), "received_on": F.to_date("received_at"), "merge": F.lit(len(commits))}
-    ))
-    run_id = new_run_id()
-    rows.groupBy("merge", "received_on", *feed.WEEKLY_KEYS).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(usage_ops.delivered_flag()).cast("long").alias("delivered_transactions"),
-    ).write.mode("errorifexists").parquet(folder.run_path(run_id))
-    until = folder.spark.read.schema(MERGED_SCHEMA).parquet(folder.run_path(run_id)).agg(F.max("received_on")).first()[0]
-    folder.commit(run_id, since=since, until=until.isoformat() if until else since)
-
-
-MERGED_SCHEMA = (
-    "merge int, received_on date, week_start date, country_code string, rockman_id string, msisdn string, gateway string, "
-    "operator_code string, service_identifier1 string, service_identifier2 string, platform string, "
-    "total_transactions bigint, delivered_transactions bigint"
-)
-
-
-def merged_usage(folder: VersionedFolder) -> DataFrame:
-    """The weekly usage table: every date of arrival as the last merge that read it left it."""
-    commits = folder.commits()
-    if not commits:
-        return folder.spark.createDataFrame([], MERGED_SCHEMA).select("week_start", *USAGE_COLUMNS)
-    rows = folder.spark.read.schema(MERGED_SCHEMA).parquet(*[folder.run_path(c["run_id"]) for c in commits])
-    last = F.lit(0)
-    for number, commit in enumerate(commits):
-        if commit["since"]:
-            last = F.when(F.col("received_on") >= F.lit(commit["since"]).cast("date"), number).otherwise(last)
-        else:
-            last = F.lit(number)
-    return feed.add_up(feed.WEEKLY_KEYS)(rows.where(F.col("merge") == last).drop("merge", "received_on")).select("week_start", *USAGE_COLUMNS)
-
-
 def incremental_usage_merge(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Merge newly arrived attempts into the weekly usage table and return it."""
-    folder = VersionedFolder(spark, f"{_root(spark, data_dir, output_root)}/tables/weekly_usage_by_arrival")
-    merge_new_usage(folder, AuditInputs.from_dir(spark, data_dir).charge_attempts)
-    return merged_usage(folder)
+    table = WeeklyUsageTable(spark, f"{_root(spark, data_dir, output_root)}/tables/usage_by_week")
+    table.merge(AuditInputs.from_dir(spark, data_dir).charge_attempts)
+    return table.read()

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from chargewatch.functions.columns import delivered_flag, week_start
 from chargewatch.operators.usage import with_usage_keys
@@ -21,6 +22,7 @@ from chargewatch.sinks.batches import BatchTable
 
 WEEKLY_KEYS = ["week_start", *USAGE_KEYS]
 HOURLY_KEYS = ["country_code", "window_start"]
+ARRIVED_ON = "arrived_on"
 
 
 def attempts_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,15 +60,20 @@ def add_up(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
 
 
+def distinct_attempts_table(spark: SparkSession, path: str) -> BatchTable:
+    """The table of distinct attempts, stored by date of arrival."""
+    return BatchTable(spark, path, StructType([*CHARGE_ATTEMPTS, StructField(ARRIVED_ON, DateType())]), partition=ARRIVED_ON)
+
+
 def unseen_attempts(batch: DataFrame, table: BatchTable) -> DataFrame:
     """The batch's distinct rows that the table lacks.
 
     Exact repeats share ``received_at``, so only stored rows of the batch's own
-    arrival dates are compared.
+    arrival dates are read.  Rows without a time of arrival are stored under 1970-01-01.
     """
-    arrived = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
-    dates = [r[0] for r in batch.select(arrived.alias("d")).distinct().collect()]
-    return batch.subtract(table.read().where(arrived.isin(dates)))
+    batch = batch.withColumn(ARRIVED_ON, F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date")))
+    dates = [r[0].isoformat() for r in batch.select(ARRIVED_ON).distinct().collect()]
+    return batch.subtract(table.read(dates))
 
 
 def run_available(stream: DataFrame, table: BatchTable, checkpoint: str, prepare: Callable[[DataFrame], DataFrame]) -> None:

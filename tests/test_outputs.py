@@ -1,7 +1,8 @@
 """Written results: replacement on rerun, reuse, idempotence and restarts."""
 
 import os
-from datetime import date
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from chargewatch.schemas import USAGE_KEYS
 from chargewatch.sinks import reports
 from chargewatch.sinks.storage import SnapshotStore
 from chargewatch.sinks.versioned import VersionedFolder
+from chargewatch.sinks.weekly import WeeklyUsageTable
 from chargewatch.sources.rules_csv import read_rules_csv
 from chargewatch.operators.rules import load_review_rules
 from chargewatch.sources.tables import AuditInputs
@@ -127,12 +129,32 @@ def test_stream_restart_does_not_double_count(spark, sf_small, scratch):
 def test_incremental_merge_of_a_filling_day(spark, sf_small, scratch):
     attempts = AuditInputs.from_dir(spark, sf_small).charge_attempts
     days = [r[0] for r in attempts.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect() if r[0]]
-    folder, at_once = VersionedFolder(spark, f"{scratch}/daily"), VersionedFolder(spark, f"{scratch}/once")
+    daily, at_once = WeeklyUsageTable(spark, f"{scratch}/daily"), WeeklyUsageTable(spark, f"{scratch}/once")
     noon = F.lit(f"{days[20]} 12:00:00").cast("timestamp_ntz")
-    for landed in (attempts.where(F.col("received_at") < noon), attempts, attempts):
-        stores.merge_new_usage(folder, landed)
-    stores.merge_new_usage(at_once, attempts)
-    assert sorted_rows(stores.merged_usage(folder)) == sorted_rows(stores.merged_usage(at_once))
+    for landed in (attempts.where("false"), attempts.where(F.col("received_at") < noon), attempts, attempts):
+        daily.merge(landed)
+    at_once.merge(attempts)
+    rows = sorted_rows(at_once.read())
+    assert rows and sorted_rows(daily.read()) == rows
+
+
+def test_merge_rewrites_only_the_weeks_it_touches(spark, scratch):
+    # Made-up attempts: two a day for six weeks, and on the last day one for the first week.
+    table, monday = WeeklyUsageTable(spark, scratch), datetime(2024, 1, 1, 9)
+    sent = [(monday + timedelta(days=d), monday + timedelta(days=d)) for d in range(42) for _ in range(2)]
+    sent.append((monday, monday + timedelta(days=41)))
+    attempts = spark.createDataFrame(
+        [("TH", "r", "066", "GW1", "op", "1", "K", "mcb", "Delivered", Decimal(1), *times) for times in sent],
+        "country_code string, rockman_id string, msisdn string, gateway string, operator_code string, service_identifier1 string, "
+        "service_identifier2 string, platform string, dnstatus string, tariff decimal(18,4), timestamp timestamp_ntz, received_at timestamp_ntz")
+    weeks = []
+    for day in (13, 27, 41, 42):
+        table.merge(attempts.where(F.col("received_at") < F.lit(monday + timedelta(days=day)).cast("timestamp_ntz")))
+        weeks.append(table.folder.current()["weeks"])
+        assert len(table.read().inputFiles()) <= len(weeks[-1]) + 2
+    assert weeks[0]["2024-01-01"] == weeks[2]["2024-01-01"] == weeks[3]["2024-01-01"]
+    assert {r.week_start.isoformat(): r.total_transactions for r in table.read().collect()} == {
+        (monday + timedelta(weeks=w)).date().isoformat(): 14 + (w == 0) for w in range(6)}
 
 
 def test_failing_source_stores_nothing(spark, scratch):

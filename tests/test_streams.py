@@ -44,9 +44,9 @@ def test_streams_lose_and_repeat_nothing(spark, sf_small, scratch, monkeypatch):
         name: BatchTable(spark, f"{scratch}/{name}/table", schema, fold) for name, schema, fold in (
             ("weekly", feed.weekly_usage(attempts).schema, feed.add_up(feed.WEEKLY_KEYS)),
             ("hourly", feed.hourly_volume(attempts).schema, feed.add_up(feed.HOURLY_KEYS)),
-            ("distinct", attempts.schema, None),
         )
     }
+    tables["distinct"] = feed.distinct_attempts_table(spark, f"{scratch}/distinct/table")
     prepare = {"weekly": feed.weekly_usage, "hourly": feed.hourly_volume,
                "distinct": lambda batch: feed.unseen_attempts(batch, tables["distinct"])}
 
@@ -68,4 +68,9 @@ def test_streams_lose_and_repeat_nothing(spark, sf_small, scratch, monkeypatch):
     run()
     assert sorted_rows(tables["weekly"].read()) == sorted_rows(feed.weekly_usage(attempts))
     assert sorted_rows(tables["hourly"].read()) == sorted_rows(feed.hourly_volume(attempts))
-    assert sorted_rows(tables["distinct"].read()) == sorted_rows(attempts.distinct())
+    assert sorted_rows(tables["distinct"].read().drop(feed.ARRIVED_ON)) == sorted_rows(attempts.distinct())
+    # A batch is compared only with what is stored of its own arrival dates.
+    day = attempts.where(F.to_date("received_at") == F.lit("2024-02-20").cast("date"))
+    files = feed.unseen_attempts(day, tables["distinct"]).inputFiles()
+    stored = [file for file in files if "/distinct/table/" in file]
+    assert stored and all("arrived_on=2024-02-20" in file for file in stored)
