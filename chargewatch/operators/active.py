@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chargewatch.config import AuditConfig, WeekSpan
 from chargewatch.functions.columns import billing_frequency
-from chargewatch.operators.subscriptions import active_in_weeks, clean_keywords
+from chargewatch.operators.subscriptions import active_weeks, clean_keywords
 from chargewatch.schemas import ACTIVE_COLUMNS, MONEY
 
 
@@ -34,17 +34,17 @@ def attach_schedules(active: DataFrame, picked: DataFrame) -> DataFrame:
     )
 
 
-def active_subscriptions_by_week(
+def active_subscriptions(
     subscriptions: DataFrame,
     picked: DataFrame,
     span: WeekSpan,
     config: AuditConfig = AuditConfig(),
 ) -> DataFrame:
-    """Per week of ``span``: every subscription active throughout it, with its
-    schedule and cleaned keyword.  Columns: ``week_start`` + ACTIVE_COLUMNS."""
-    return with_terms(active_in_weeks(subscriptions, span), picked, config)
+    """Every subscription active throughout some week of ``span``, with its schedule and
+    cleaned keyword.  Columns: ``first_week``, ``last_week`` + ACTIVE_COLUMNS."""
+    return with_terms(active_weeks(subscriptions, span), picked, config)
 
 
 def with_terms(active: DataFrame, picked: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
-    """Active subscriptions per week with their schedule and cleaned keyword."""
-    return clean_keywords(attach_schedules(active, picked), config).select("week_start", *ACTIVE_COLUMNS)
+    """Active subscriptions and their weeks, with their schedule and cleaned keyword."""
+    return clean_keywords(attach_schedules(active, picked), config).select("first_week", "last_week", *ACTIVE_COLUMNS)

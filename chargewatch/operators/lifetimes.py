@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chargewatch.config import WeekSpan
 from chargewatch.functions.columns import week_start
+from chargewatch.operators.subscriptions import each_week
 
 SUBSCRIPTION = ["country_code", "platform", "accountid"]
 STATE = ["status", "operator_code"]
@@ -59,13 +60,12 @@ def _is_active() -> Column:
     return F.coalesce((F.col("status") == "A") | ((F.col("platform") == "mcb") & (F.col("status") == "active")), F.lit(False))
 
 
-def active_then(periods: DataFrame, span: WeekSpan) -> DataFrame:
-    """Per week of ``span``, the subscriptions active throughout it, and their operator at its end.
+def active_weeks_then(periods: DataFrame, span: WeekSpan) -> DataFrame:
+    """The subscriptions that were active throughout weeks of ``span``, with their operator at the end of
+    each: one row per period and the consecutive weeks, ``first_week`` to ``last_week``, that it stands for.
 
     Active periods that follow each other without a gap form a run.  A period stands for
-    the weeks that end in it, if its run had begun before they did; these are consecutive,
-    so they are written out from the first and the last one, without comparing periods
-    with weeks.
+    the weeks that end in it, if its run had begun before they did.
     """
     in_time = Window.partitionBy(*SUBSCRIPTION).orderBy("valid_from")
     follows = F.coalesce(F.lag("valid_to").over(in_time) == F.col("valid_from"), F.lit(False))
@@ -74,5 +74,10 @@ def active_then(periods: DataFrame, span: WeekSpan) -> DataFrame:
     # The Monday after the run began, and the first week that ends after the period began.
     first = F.greatest(F.date_add(week_start("run"), 7), week_start("valid_from"), F.lit(span.first))
     last = F.least(week_start(F.col("valid_to") - F.expr("INTERVAL 7 DAYS")), F.lit(span.last))
-    weeks = active.withColumns({"first": first, "last": last}).where("first <= last")
-    return weeks.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"), *SUBSCRIPTION, "operator_code")
+    weeks = active.withColumns({"first_week": first, "last_week": last}).where("first_week <= last_week")
+    return weeks.select("first_week", "last_week", *SUBSCRIPTION, "operator_code")
+
+
+def active_then(periods: DataFrame, span: WeekSpan) -> DataFrame:
+    """Per week of ``span``, the subscriptions active throughout it, and their operator at its end."""
+    return each_week(active_weeks_then(periods, span))

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewatch.config import AuditConfig
@@ -147,6 +147,12 @@ def pair_aggregated(
     return probes.join(keyed, keys, "inner").select(*subs.columns, *names)
 
 
+def _idle(first: str, last: str, bucket: str) -> str:
+    """Entries of ``bucket`` 0 for the weeks from ``first`` to ``last``, if any."""
+    weeks = f"if({first} <= {last}, sequence({first}, {last}, INTERVAL 7 DAYS), array())"
+    return f"transform({weeks}, week -> named_struct('week_start', week, '{bucket}', 0L, '_rows', 1L))"
+
+
 def paired_histogram(
     subs: DataFrame,
     usage: DataFrame,
@@ -154,28 +160,41 @@ def paired_histogram(
     bucket: str = "total_transactions",
     whole: bool = False,
     config: AuditConfig = AuditConfig(),
-    period: Sequence[str] = ("week_start",),
 ) -> DataFrame:
-    """``users`` per ``group_cols`` and value of ``bucket``, without building a single pair.
+    """``users`` per week, ``group_cols`` and value of ``bucket``, without building a single pair.
 
     Subscriptions with the same link key pair with the same usage rows.  Both sides are
     therefore counted per link key first, and the number of pairs is the product of two
     counts: the id ``Unknown`` of a country joins a few rows per service with a few
     counts, however many subscriptions and attempts carry it.
 
+    ``subs`` are active from ``first_week`` to ``last_week``, or in their ``week_start`` only.
     A subscription counts once per usage row it pairs with or, with ``whole``, once for
     the sum of them; one without pairs counts at 0.
     """
-    keys = [*period, "country_code", *LINK_KEYS]
-    groups = [*period, *[c for c in group_cols if c not in period]]
-    alike = subscription_link_key(subs, config).groupBy(*dict.fromkeys([*keys, *groups])).agg(F.count(F.lit(1)).alias("_subs"))
+    if "first_week" not in subs.columns:
+        subs = subs.withColumns({"first_week": F.col("week_start"), "last_week": F.col("week_start")})
+    keys = ["country_code", *LINK_KEYS]
+    groups = [c for c in group_cols if c != "week_start"]
+    same = dict.fromkeys([*keys, *groups, "first_week", "last_week"])
+    alike = subscription_link_key(subs, config).groupBy(*same).agg(F.count(F.lit(1)).alias("_subs"))
     probes = usage_link_probes(usage, config)
     if whole:
-        rows = probes.groupBy(*keys).agg(F.sum(bucket).cast("long").alias(bucket), F.lit(1).cast("long").alias("_rows"))
+        rows = probes.groupBy("week_start", *keys).agg(F.sum(bucket).cast("long").alias(bucket), F.lit(1).cast("long").alias("_rows"))
     else:
-        rows = probes.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_rows"))
-    met = alike.join(rows, keys, "left").withColumn(bucket, F.coalesce(bucket, F.lit(0).cast("long")))
-    return met.groupBy(*groups, bucket).agg(F.sum(F.col("_subs") * F.coalesce("_rows", F.lit(1))).alias("users"))
+        rows = probes.groupBy("week_start", *keys, bucket).agg(F.count(F.lit(1)).alias("_rows"))
+    # Subscriptions meet the rows of all weeks at once.  A row also stands for the weeks without
+    # usage since the row before it, and the last one for those after it.
+    in_time = Window.partitionBy(*keys).orderBy("week_start", bucket)
+    rows = rows.repartition(*keys).withColumns({"_before": F.lag("week_start").over(in_time), "_after": F.lead("week_start").over(in_time)})
+    since = "greatest(first_week, date_add(_before, 7))"
+    until = "least(last_week, date_sub(week_start, 7))"
+    met = alike.join(rows, keys, "left").select(*groups, "_subs", F.expr(f"""inline(concat(
+        filter(array(named_struct('week_start', week_start, '{bucket}', {bucket}, '_rows', _rows)),
+               row -> row.week_start BETWEEN first_week AND last_week),
+        {_idle(since, until, bucket)},
+        if(week_start IS NOT NULL AND _after IS NULL, {_idle("greatest(first_week, date_add(week_start, 7))", "last_week", bucket)}, array())))"""))
+    return met.groupBy("week_start", *groups, bucket).agg(F.sum(F.col("_subs") * F.col("_rows")).alias("users"))
 
 
 def unpaired_usage(

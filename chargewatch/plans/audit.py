@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chargewatch.config import AuditConfig, WeekSpan
 from chargewatch.operators import active as active_ops
 from chargewatch.operators import lifetimes, linking, report, rules, schedules, subscriptions, usage
-from chargewatch.schemas import LINKED_COLUMNS, SERVICE_KEY
+from chargewatch.schemas import ACTIVE_COLUMNS, LINKED_COLUMNS, SERVICE_KEY
 from chargewatch.sinks.versioned import materialize
 from chargewatch.sources.tables import AuditInputs
 
@@ -66,12 +66,15 @@ class Audit:
         return rules.review_countries(self.rules)
 
     # -- the audit ----------------------------------------------------------
+    @cached_property
+    def active_spans(self) -> DataFrame:
+        """Active subscriptions, each one row from its ``first_week`` to its ``last_week``."""
+        return self._kept(active_ops.active_subscriptions(self.subscriptions, self.picked_schedules, self.span, self.config), "active")
+
     @cached_property
     def active(self) -> DataFrame:
-        return self._kept(
-            active_ops.active_subscriptions_by_week(self.subscriptions, self.picked_schedules, self.span, self.config),
-            "active",
-        )
+        """Active subscriptions, one row per week."""
+        return subscriptions.each_week(self.active_spans).select(*PERIOD, *ACTIVE_COLUMNS)
 
     @cached_property
     def usage(self) -> DataFrame:
@@ -93,27 +96,31 @@ class Audit:
 
     def histogram(self, bucket: str, whole: bool = False, by: tuple[str, ...] = tuple(SERVICE_KEY)) -> DataFrame:
         """Active users per ``by`` and number of attempts, from counts on both sides of the links."""
-        return linking.paired_histogram(self.active, self.usage, by, bucket, whole, self.config, PERIOD)
+        return linking.paired_histogram(self.active_spans, self.usage, by, bucket, whole, self.config)
+
+    @cached_property
+    def service_histogram(self) -> DataFrame:
+        """Active users per service and number of attempts: the report and the summary both need it."""
+        return self._kept(self.histogram("total_transactions"), "histogram")
 
     @cached_property
     def report(self) -> DataFrame:
-        return self._report("total_transactions")
+        return self._report(self.service_histogram, "total_transactions")
 
-    def _report(self, bucket: str, whole: bool = False) -> DataFrame:
-        return report.weekly_report(self.services, self.histogram(bucket, whole), self.countries, bucket, PERIOD)
+    def _report(self, histogram: DataFrame, bucket: str) -> DataFrame:
+        return report.weekly_report(self.services, histogram, self.countries, bucket, PERIOD)
 
     @cached_property
     def collapsed_report(self) -> DataFrame:
-        return self._report("total_transactions", whole=True)
+        return self._report(self.histogram("total_transactions", whole=True), "total_transactions")
 
     @cached_property
     def delivered_report(self) -> DataFrame:
-        return self._report("delivered_transactions")
+        return self._report(self.histogram("delivered_transactions"), "delivered_transactions")
 
     @cached_property
     def summary(self) -> DataFrame:
-        matched = self.histogram("total_transactions", whole=True, by=("country_code", "platform"))
-        return report.billing_summary(self.active, self.usage, matched, PERIOD)
+        return report.billing_summary(self.active, self.usage, self.service_histogram, PERIOD)
 
     def pair_counts(self) -> DataFrame:
         """Per active subscription: its number of usage pairs and their sums."""
@@ -137,7 +144,7 @@ class PastAudit(Audit):
         self.periods = periods
 
     @cached_property
-    def active(self) -> DataFrame:
-        then = lifetimes.active_then(self.periods, self.span)
+    def active_spans(self) -> DataFrame:
+        then = lifetimes.active_weeks_then(self.periods, self.span)
         today = subscriptions.subscriptions_normalized(self.inputs, self.config).drop("operator_code")
         return self._kept(active_ops.with_terms(today.join(then, lifetimes.SUBSCRIPTION), self.picked_schedules, self.config), "past-active")
