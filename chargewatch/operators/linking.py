@@ -147,6 +147,20 @@ def pair_aggregated(
     return probes.join(keyed, keys, "inner").select(*subs.columns, *names)
 
 
+def weekly_totals(subs: DataFrame, usage: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
+    """``subs``, active from ``first_week`` to ``last_week``, with the attempts they pair with in each of these weeks.
+
+    ``weeks`` lists every active week once, as ``week_start`` and ``attempts``, so that a
+    subscription stays one row for all its weeks.
+    """
+    keys = ["country_code", *LINK_KEYS]
+    weekly = usage_link_probes(usage, config).groupBy("week_start", *keys).agg(F.sum("total_transactions").cast("long").alias("attempts"))
+    tried = weekly.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("week_start", "attempts"))).alias("_tried"))
+    weeks = """transform(sequence(first_week, last_week, INTERVAL 7 DAYS),
+                         week -> named_struct('week_start', week, 'attempts', coalesce(try_element_at(_tried, week), 0L)))"""
+    return subscription_link_key(subs, config).join(tried, keys, "left").select(*subs.columns, F.expr(weeks).alias("weeks"))
+
+
 def _idle(first: str, last: str, bucket: str) -> str:
     """Entries of ``bucket`` 0 for the weeks from ``first`` to ``last``, if any."""
     weeks = f"if({first} <= {last}, sequence({first}, {last}, INTERVAL 7 DAYS), array())"

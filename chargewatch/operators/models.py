@@ -80,19 +80,23 @@ def forecast_next_week(attempts: DataFrame, train: WeekSpan, backtest_weeks: int
     )
 
 
-def weekly_zero_labels(linked_flagged: DataFrame) -> DataFrame:
+def weekly_zero_labels(totals: DataFrame) -> DataFrame:
     """Per week and active subscription: 1 when none of its links had a
-    billable attempt, plus its attempt total."""
-    keys = ["week_start", "country_code", "platform", "accountid"]
-    service = [k for k in SERVICE_KEY if k not in keys]
-    return linked_flagged.groupBy(*keys).agg(
+    billable attempt, plus its attempt total.
+
+    ``totals`` lists the ``weeks`` of a subscription in one row.  They are written out
+    only where all rows of the subscription are together, and stay there.
+    """
+    subscription = ["country_code", "platform", "accountid"]
+    service = [k for k in SERVICE_KEY if k not in subscription]
+    weekly = totals.repartition(*subscription).select("*", F.inline("weeks"))
+    return weekly.groupBy("week_start", *subscription).agg(
         *[F.first(k).alias(f"_svc_{k}") for k in service],
-        F.sum("total_transactions").cast("long").alias("attempts"),
-        F.max(F.col("_paired").cast("int")).alias("paired"),
+        F.sum("attempts").cast("long").alias("attempts"),
         F.first("frequency").alias("frequency"),
         F.first("tariff").cast("double").alias("tariff"),
         F.max(F.col("rockman_id").isNotNull().cast("int")).alias("has_id"),
-    ).withColumn("zero", (F.col("attempts") == 0).cast("int"))
+    ).withColumns({"paired": (F.col("attempts") > 0).cast("int"), "zero": (F.col("attempts") == 0).cast("int")})
 
 
 def _service_zero_last_week(labels: DataFrame) -> DataFrame:
@@ -106,7 +110,8 @@ def _service_zero_last_week(labels: DataFrame) -> DataFrame:
 def risk_features(labels: DataFrame, history_weeks: int = 4) -> DataFrame:
     """Features of each (week, subscription) from earlier weeks only."""
     svc_last, svc_keys = _service_zero_last_week(labels)
-    labels = labels.join(svc_last, ["week_start", *svc_keys], "left").withColumn(
+    # One row per service and week: few enough to send everywhere, so that the labels stay in place.
+    labels = labels.join(F.broadcast(svc_last), ["week_start", *svc_keys], "left").withColumn(
         "svc_last_zero", F.coalesce(F.col("svc_last_zero"), F.lit(-1.0))
     )
     sub = Window.partitionBy("country_code", "platform", "accountid")

@@ -454,7 +454,8 @@ def zero_charge_risk_model(spark: SparkSession, data_dir: str, span: WeekSpan =
     """Risk that a subscriber active in the last week of ``span`` gets no
     billable attempt, learned from earlier weeks."""
     audit = history_audit(spark, data_dir, span)
-    labels = model_ops.weekly_zero_labels(audit.linked_flagged)
+    totals = materialize(linking.weekly_totals(audit.active_spans, audit.usage, audit.config), "weekly-totals")
+    labels = model_ops.weekly_zero_labels(totals)
     features = materialize(model_ops.risk_features(labels), "risk-features")
     return model_ops.zero_charge_risk(features, span.last, train_first)
 

@@ -34,3 +34,13 @@ def test_histogram_of_all_weeks_is_that_of_each(spark):
         at_once, single = (sorted(map(tuple, linking.paired_histogram(s, usage, ["country_code", "platform"], whole=whole).collect()))
                            for s in (subs, each_week(subs)))
         assert at_once == single and {row[0] for row in at_once} == set(WEEKS)
+
+
+def test_weekly_totals_are_the_sums_of_the_links(spark):
+    subs, usage = tables(spark)
+    totals = linking.weekly_totals(subs, usage)
+    assert totals.count() == subs.count()
+    found = {(r["accountid"], w["week_start"]): w["attempts"] for r in totals.collect() for w in r["weeks"]}
+    usage = usage.selectExpr("*", "0L AS delivered_transactions")
+    links = linking.link(each_week(subs), usage).groupBy("accountid", "week_start").sum("total_transactions").collect()
+    assert found == {tuple(r)[:2]: r[2] for r in links}
