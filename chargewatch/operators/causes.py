@@ -26,6 +26,11 @@ def _digits_left_out(number: str, whole: str, shorter: str) -> Column:
                        named_struct('error', '{shorter}', 'rest', {rest}))))))""")
 
 
+def _index(numbers: DataFrame, number: str, keys: list[str], entries: Column) -> DataFrame:
+    """The hash of each of a number's ``entries``, with the hash that stands for the number."""
+    return numbers.select(number, *keys, F.inline(entries)).select(number, F.xxhash64(*keys, "error", "rest").alias("_entry"))
+
+
 def miskeyed_msisdns(unmatched: DataFrame, active: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
     """Unmatched usage whose number is one digit away from that of a subscriber it would pair with by phone.
 
@@ -33,6 +38,8 @@ def miskeyed_msisdns(unmatched: DataFrame, active: DataFrame, config: AuditConfi
     left out.  Distinct numbers are compared, not rows, through an index of each number
     with one digit left out.  An entry of it belongs to at most ten numbers per place of the
     digit, so no key gets hot however often a number occurs; rows follow afterwards.
+    The index has some 25 entries per number, so it holds hashes only.  The numbers whose
+    hashes meet are then compared themselves.
     """
     masks = phone_link_columns(config)
     keys = ["country_code", *[m for m in masks if not m.endswith("msisdn")]]
@@ -43,9 +50,12 @@ def miskeyed_msisdns(unmatched: DataFrame, active: DataFrame, config: AuditConfi
         active.where(F.col("rockman_id").isNull() & F.col("msisdn").isNotNull())
         .withColumns(masks).select(*keys, F.col("msisdn").alias("subscriber_msisdn")).distinct()
     )
-    typed = usage.select("*", F.inline(_digits_left_out("msisdn", "missing", "extra")))
-    meant = phones.select("*", F.inline(_digits_left_out("subscriber_msisdn", "extra", "missing")))
-    slips = typed.join(meant, [*keys, "error", "rest"]).select(*keys, "msisdn", "subscriber_msisdn", "error").distinct()
+    typed, meant = _digits_left_out("msisdn", "missing", "extra"), _digits_left_out("subscriber_msisdn", "extra", "missing")
+    usage = usage.withColumn("_typed", F.xxhash64(*keys, "msisdn"))
+    phones = phones.withColumn("_meant", F.xxhash64(*keys, "subscriber_msisdn"))
+    close = _index(usage, "_typed", keys, typed).join(_index(phones, "_meant", keys, meant), "_entry").select("_typed", "_meant").distinct()
+    both = close.join(usage, "_typed").join(phones, ["_meant", *keys])
+    slips = both.select(*keys, "msisdn", "subscriber_msisdn", F.inline(F.array_intersect(typed, meant))).drop("rest").distinct()
     return strange.join(slips, [*keys, "msisdn"]).select(*USAGE_KEYS, "subscriber_msisdn", "error", "total_transactions")
 
 

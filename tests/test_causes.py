@@ -61,3 +61,9 @@ def test_first_cause_counts(spark):
     assert {(r["platform"], r["cause"]): r["subscribers"] for r in found} == {
         ("sam", "no_schedule"): 1, ("sam", "ended_schedule"): 2, ("sam", "free"): 2, ("sam", "other_key"): 1, ("sam", "stopped"): 1,
         ("sam", "never_tried"): 2, ("mcb", "never_tried"): 1}
+
+
+def test_index_of_numbers_holds_hashes_only(spark):
+    numbers = spark.createDataFrame([(1, "MY", "0123")], "number long, country_code string, msisdn string")
+    index = causes._index(numbers, "number", ["country_code"], causes._digits_left_out("msisdn", "missing", "extra"))
+    assert [kind for _, kind in index.dtypes] == ["bigint", "bigint"] and index.count() == 9
