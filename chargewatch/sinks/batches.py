@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from chargewatch.sinks.versioned import VersionedFolder, new_run_id, write_parquet
 
 FOLD_AFTER = 50
+PART = "_part"
 
 
 class BatchTable:
@@ -43,12 +44,20 @@ class BatchTable:
         folds = [i for i, c in enumerate(commits) if c["folded"]]
         return commits[folds[-1] :] if folds else commits
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out for a partitioned table, equal ones together: each date in 16 parts, named in ``PART``.
+
+        Rows to be added should come dealt out like this, or every task writes a file for every date.
+        """
+        part = F.pmod(F.xxhash64(*self.schema.fieldNames()), F.lit(16))
+        return rows.withColumn(PART, part).repartition(self.partition, PART)
+
     def _store(self, rows: DataFrame, batch_id: int, folded: bool) -> None:
         run_id = new_run_id()
         path = self.folder.run_path(run_id)
         rows = rows.select(*self.schema.fieldNames())
         if self.partition:
-            write_parquet(rows.repartition(self.partition, F.pmod(F.xxhash64(*rows.columns), F.lit(16))), path, [self.partition])
+            write_parquet(rows, path, [self.partition])
             written = self.spark.read.schema(self.schema).parquet(path).select(self.partition).distinct().collect()
             self.folder.commit(run_id, batch_id=batch_id, folded=folded, parts=sorted(r[0].isoformat() for r in written))
         else:

@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from chargewatch.functions.columns import delivered_flag, week_start
 from chargewatch.operators.usage import with_usage_keys
 from chargewatch.schemas import CHARGE_ATTEMPTS, USAGE_KEYS
-from chargewatch.sinks.batches import BatchTable
+from chargewatch.sinks.batches import PART, BatchTable
 
 WEEKLY_KEYS = ["week_start", *USAGE_KEYS]
 HOURLY_KEYS = ["country_code", "window_start"]
@@ -70,10 +70,14 @@ def unseen_attempts(batch: DataFrame, table: BatchTable) -> DataFrame:
 
     Exact repeats share ``received_at``, so only stored rows of the batch's own
     arrival dates are read.  Rows without a time of arrival are stored under 1970-01-01.
+    Equal rows are brought together in the parts that the table is written in, so each
+    row moves once.
     """
     batch = batch.withColumn(ARRIVED_ON, F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date")))
     dates = [r[0].isoformat() for r in batch.select(ARRIVED_ON).distinct().collect()]
-    return batch.subtract(table.read(dates))
+    rows = batch.withColumn("_stored", F.lit(False)).unionByName(table.read(dates).withColumn("_stored", F.lit(True)))
+    columns = table.schema.fieldNames()
+    return table.dealt(rows).groupBy(*columns, PART).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).select(*columns)
 
 
 def run_available(stream: DataFrame, table: BatchTable, checkpoint: str, prepare: Callable[[DataFrame], DataFrame]) -> None:

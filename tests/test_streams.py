@@ -15,6 +15,7 @@ from chargewatch.sinks import batches
 from chargewatch.sinks.batches import BatchTable
 from chargewatch.sources.tables import AuditInputs
 from chargewatch.streaming import attempts as feed
+from tests.builders import table, ts
 
 
 def sorted_rows(df):
@@ -74,3 +75,14 @@ def test_streams_lose_and_repeat_nothing(spark, sf_small, scratch, monkeypatch):
     files = feed.unseen_attempts(day, tables["distinct"]).inputFiles()
     stored = [file for file in files if "/distinct/table/" in file]
     assert stored and all("arrived_on=2024-02-20" in file for file in stored)
+
+
+def test_new_attempts_are_shuffled_once(spark, scratch):
+    # Attempts made up for the test.
+    attempts = table(spark, "charge_attempts", [dict(trx_id=i % 3, received_at=ts("2024-02-20")) for i in range(6)])
+    stored = feed.distinct_attempts_table(spark, scratch)
+    stored.add(feed.unseen_attempts(attempts.where("trx_id = 1"), stored), 0)
+    new = feed.unseen_attempts(attempts, stored)
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    stored.add(new, 1)
+    assert sorted(r["trx_id"] for r in stored.read().collect()) == [0, 1, 2]
