@@ -22,6 +22,7 @@ before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,15 +83,15 @@ def subscription_link_key(subs: DataFrame, config: AuditConfig = AuditConfig())
     )
 
 
-def usage_link_probes(usage: DataFrame, config: AuditConfig = AuditConfig()) -> DataFrame:
+def usage_link_probes(usage: DataFrame, config: AuditConfig = AuditConfig(), kinds: Sequence[str] = ("id", "phone")) -> DataFrame:
     """Each usage row under both keys it can be reached by: its id and its
-    phone keys (two rows per usage row)."""
+    phone keys (two rows per usage row), or only under those of ``kinds``."""
     main, rest = _phone_parts(config)
-    probes = F.array(
-        F.struct(F.lit("id").alias("k"), F.col("rockman_id").alias("m"), F.lit("").alias("a"), F.lit("").alias("b")),
-        F.struct(F.lit("phone").alias("k"), main.alias("m"), rest[0].alias("a"), rest[1].alias("b")),
-    )
-    return usage.withColumn("_probe", F.explode(probes)).withColumns(
+    probes = {
+        "id": F.struct(F.lit("id").alias("k"), F.col("rockman_id").alias("m"), F.lit("").alias("a"), F.lit("").alias("b")),
+        "phone": F.struct(F.lit("phone").alias("k"), main.alias("m"), rest[0].alias("a"), rest[1].alias("b")),
+    }
+    return usage.withColumn("_probe", F.explode(F.array(*[probes[kind] for kind in kinds]))).withColumns(
         {
             "_lk_kind": F.col("_probe.k"),
             "_lk_main": F.col("_probe.m"),
@@ -174,6 +175,7 @@ def paired_histogram(
     bucket: str = "total_transactions",
     whole: bool = False,
     config: AuditConfig = AuditConfig(),
+    weeks: Sequence[date] = (),
 ) -> DataFrame:
     """``users`` per week, ``group_cols`` and value of ``bucket``, without building a single pair.
 
@@ -184,23 +186,36 @@ def paired_histogram(
 
     ``subs`` are active from ``first_week`` to ``last_week``, or in their ``week_start`` only.
     A subscription counts once per usage row it pairs with or, with ``whole``, once for
-    the sum of them; one without pairs counts at 0.
+    the sum of them; one without pairs counts at 0.  ``usage`` lists its ``weeks`` or has one row per week.
+
+    Only ids can be shared by very many rows, as ``Unknown`` is, so only they are counted
+    before the shuffle; phones are dealt out once and counted where they arrive.
+    With ``weeks``, all that can occur, the users of all weeks travel in one row.
     """
     if "first_week" not in subs.columns:
         subs = subs.withColumns({"first_week": F.col("week_start"), "last_week": F.col("week_start")})
+    if "weeks" not in usage.columns:
+        usage = usage.withColumn("weeks", F.array(F.struct("week_start", bucket)))
     keys = ["country_code", *LINK_KEYS]
     groups = [c for c in group_cols if c != "week_start"]
     same = dict.fromkeys([*keys, *groups, "first_week", "last_week"])
     alike = subscription_link_key(subs, config).groupBy(*same).agg(F.count(F.lit(1)).alias("_subs"))
-    probes = usage_link_probes(usage, config)
-    if whole:
-        rows = probes.groupBy("week_start", *keys).agg(F.sum(bucket).cast("long").alias(bucket), F.lit(1).cast("long").alias("_rows"))
-    else:
-        rows = probes.groupBy("week_start", *keys, bucket).agg(F.count(F.lit(1)).alias("_rows"))
+
+    used = F.expr(f"transform(weeks, week -> named_struct('week_start', week.week_start, '{bucket}', week.{bucket}, '_rows', 1L))").alias("_weeks")
+    by_id, by_phone = (usage_link_probes(usage, config, [kind]).select(*keys, used) for kind in ("id", "phone"))
+    counted = ["week_start", *keys] if whole else ["week_start", *keys, bucket]
+    summed = bucket if whole else "_rows"
+    by_id = by_id.select(*keys, F.inline("_weeks")).groupBy(*counted).agg(F.sum(summed).cast("long").alias(summed))
+    by_id = by_id.select(*keys, F.array(F.struct("week_start", bucket, F.lit(1).cast("long").alias("_rows") if whole else "_rows")).alias("_weeks"))
+    rows = by_id.unionByName(by_phone).repartition(*keys).select(*keys, F.inline("_weeks"))
+    # The rows get into order for the weeks below anyway, so those that count together are added up in it.
+    together = Window.partitionBy(*keys, *[c for c in counted if c not in keys]).orderBy(bucket)
+    everything = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns({"_nth": F.row_number().over(together), summed: F.sum(summed).over(everything)}).where("_nth = 1").drop("_nth")
     # Subscriptions meet the rows of all weeks at once.  A row also stands for the weeks without
     # usage since the row before it, and the last one for those after it.
     in_time = Window.partitionBy(*keys).orderBy("week_start", bucket)
-    rows = rows.repartition(*keys).withColumns({"_before": F.lag("week_start").over(in_time), "_after": F.lead("week_start").over(in_time)})
+    rows = rows.withColumns({"_before": F.lag("week_start").over(in_time), "_after": F.lead("week_start").over(in_time)})
     since = "greatest(first_week, date_add(_before, 7))"
     until = "least(last_week, date_sub(week_start, 7))"
     met = alike.join(rows, keys, "left").select(*groups, "_subs", F.expr(f"""inline(concat(
@@ -208,7 +223,13 @@ def paired_histogram(
                row -> row.week_start BETWEEN first_week AND last_week),
         {_idle(since, until, bucket)},
         if(week_start IS NOT NULL AND _after IS NULL, {_idle("greatest(first_week, date_add(week_start, 7))", "last_week", bucket)}, array())))"""))
-    return met.groupBy("week_start", *groups, bucket).agg(F.sum(F.col("_subs") * F.col("_rows")).alias("users"))
+    users = F.col("_subs") * F.col("_rows")
+    if not weeks:
+        return met.groupBy("week_start", *groups, bucket).agg(F.sum(users).alias("users"))
+    sums = [F.sum(F.when(F.col("week_start") == F.lit(week), users).otherwise(0)).alias(f"_users{i}") for i, week in enumerate(weeks)]
+    each = F.array(*[F.struct(F.lit(week).alias("week_start"), F.col(f"_users{i}").alias("users")) for i, week in enumerate(weeks)])
+    found = met.groupBy(*groups, bucket).agg(*sums).select(*groups, bucket, F.inline(each)).where("users > 0")
+    return found.select("week_start", *groups, bucket, "users")
 
 
 def unpaired_usage(

@@ -76,9 +76,15 @@ class Audit:
         """Active subscriptions, one row per week."""
         return subscriptions.each_week(self.active_spans).select(*PERIOD, *ACTIVE_COLUMNS)
 
+    @cached_property
+    def usage_spans(self) -> DataFrame:
+        """Billable attempts per usage key, each one row that lists its weeks."""
+        return self._kept(usage.usage_per_user(self.inputs.charge_attempts, self.span), "usage")
+
     @cached_property
     def usage(self) -> DataFrame:
-        return self._kept(usage.usage_per_user_by_week(self.inputs.charge_attempts, self.span), "usage")
+        """Billable attempts per usage key, one row per week."""
+        return usage.each_usage_week(self.usage_spans)
 
     @cached_property
     def linked_flagged(self) -> DataFrame:
@@ -96,7 +102,7 @@ class Audit:
 
     def histogram(self, bucket: str, whole: bool = False, by: tuple[str, ...] = tuple(SERVICE_KEY)) -> DataFrame:
         """Active users per ``by`` and number of attempts, from counts on both sides of the links."""
-        return linking.paired_histogram(self.active_spans, self.usage, by, bucket, whole, self.config)
+        return linking.paired_histogram(self.active_spans, self.usage_spans, by, bucket, whole, self.config, self.span.weeks)
 
     @cached_property
     def service_histogram(self) -> DataFrame:

@@ -4,10 +4,12 @@ All rows are made up for the tests.
 """
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from chargewatch.operators import linking
+from chargewatch.config import WeekSpan
+from chargewatch.operators import linking, usage as usage_ops
 from chargewatch.operators.subscriptions import each_week
+from chargewatch.schemas import USAGE_KEYS
 
 WEEKS = [date(2024, 1, 1) + timedelta(days=7 * i) for i in range(5)]
 SUBS = ("country_code string, platform string, accountid string, msisdn string, rockman_id string, service_identifier2 string, "
@@ -34,6 +36,8 @@ def test_histogram_of_all_weeks_is_that_of_each(spark):
         at_once, single = (sorted(map(tuple, linking.paired_histogram(s, usage, ["country_code", "platform"], whole=whole).collect()))
                            for s in (subs, each_week(subs)))
         assert at_once == single and {row[0] for row in at_once} == set(WEEKS)
+        together = linking.paired_histogram(subs, usage, ["country_code", "platform"], whole=whole, weeks=WEEKS)
+        assert sorted(map(tuple, together.collect())) == at_once
 
 
 def test_weekly_totals_are_the_sums_of_the_links(spark):
@@ -44,3 +48,14 @@ def test_weekly_totals_are_the_sums_of_the_links(spark):
     usage = usage.selectExpr("*", "0L AS delivered_transactions")
     links = linking.link(each_week(subs), usage).groupBy("accountid", "week_start").sum("total_transactions").collect()
     assert found == {tuple(r)[:2]: r[2] for r in links}
+
+
+def test_usage_of_all_weeks_is_one_row_per_key(spark):
+    key = ("MY", None, "1", "g", None, "s", None, "sam")
+    times = [(datetime(2024, 1, day, 12), status) for day, status in ((1, "Delivered"), (7, None), (7, "Failed"), (15, "Delivered"), (29, None))]
+    columns = ", ".join(f"{c} string" for c in USAGE_KEYS)
+    attempts = spark.createDataFrame([(*key, *time, 1) for time in times], f"{columns}, timestamp timestamp_ntz, dnstatus string, tariff int")
+    found = usage_ops.usage_per_user(attempts, WeekSpan(WEEKS[0], WEEKS[3]))
+    assert [[tuple(week) for week in row["weeks"]] for row in found.collect()] == [[(WEEKS[0], 3, 1), (WEEKS[2], 1, 1)]]
+    known = ("MY", "Unknown", "1", "g", None, "s", "Unknown", "sam")
+    assert sorted(map(tuple, usage_ops.each_usage_week(found).collect())) == [(WEEKS[0], *known, 3, 1), (WEEKS[2], *known, 1, 1)]
