@@ -20,9 +20,10 @@ def bucket_histogram(
     """``histogram`` (users per service and bucket value) of the given ``services``,
     with their attributes; bucket 0 always exists."""
     keys = [*period, *SERVICE_KEY]
-    zero = services.select(*keys, F.lit(0).cast("long").alias(bucket), F.lit(0).cast("long").alias("users"))
-    buckets = histogram.select(*zero.columns).unionByName(zero).groupBy(*keys, bucket).agg(F.sum("users").cast("long").alias("users"))
-    return services.join(buckets, keys, "inner")
+    buckets = histogram.groupBy(*keys).agg(F.collect_list(F.struct(bucket, "users")).alias("_buckets"))
+    zero = f"array(named_struct('{bucket}', 0L, 'users', 0L))"
+    filled = f"if(exists(_buckets, b -> b.{bucket} = 0), _buckets, concat({zero}, coalesce(_buckets, array())))"
+    return services.join(buckets, keys, "left").select(*services.columns, F.expr(f"inline({filled})"))
 
 
 def reported_services(assignment: DataFrame, countries: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ class Audit:
     @cached_property
     def services(self) -> DataFrame:
         """Per week and service: active users, rule attributes, muted flag."""
-        return rules.assign_rules(rules.active_per_service(self.active, PERIOD), self.rules)
+        return rules.assign_rules(self._kept(rules.active_per_service(self.active, PERIOD), "active-per-service"), self.rules)
 
     def histogram(self, bucket: str, whole: bool = False, by: tuple[str, ...] = tuple(SERVICE_KEY)) -> DataFrame:
         """Active users per ``by`` and number of attempts, from counts on both sides of the links."""

@@ -7,9 +7,9 @@ import random
 from datetime import date, datetime, timedelta
 
 from chargewatch.config import WeekSpan
-from chargewatch.operators import linking, usage as usage_ops
+from chargewatch.operators import linking, report, usage as usage_ops
 from chargewatch.operators.subscriptions import each_week
-from chargewatch.schemas import USAGE_KEYS
+from chargewatch.schemas import SERVICE_KEY, USAGE_KEYS
 
 WEEKS = [date(2024, 1, 1) + timedelta(days=7 * i) for i in range(5)]
 SUBS = ("country_code string, platform string, accountid string, msisdn string, rockman_id string, service_identifier2 string, "
@@ -59,3 +59,18 @@ def test_usage_of_all_weeks_is_one_row_per_key(spark):
     assert [[tuple(week) for week in row["weeks"]] for row in found.collect()] == [[(WEEKS[0], 3, 1), (WEEKS[2], 1, 1)]]
     known = ("MY", "Unknown", "1", "g", None, "s", "Unknown", "sam")
     assert sorted(map(tuple, usage_ops.each_usage_week(found).collect())) == [(WEEKS[0], *known, 3, 1), (WEEKS[2], *known, 1, 1)]
+
+
+def test_report_reads_its_services_once(spark):
+    service = ["'MY' AS country_code", "'sam' AS platform", "'g' AS gateway", "'o' AS operator_code", "'s' AS service_identifier1",
+               "CAST(id AS STRING) AS service_identifier2", "7 AS frequency"]
+    services = spark.range(3).selectExpr("DATE'2024-01-01' AS week_start", *service, "5L AS active_users")
+    key = (WEEKS[0], "MY", "sam", "g", "o", "s")
+    histogram = spark.createDataFrame([(*key, "0", 7, 0, 4), (*key, "0", 7, 2, 1), (*key, "1", 7, 3, 5)],
+                                      "week_start date, country_code string, platform string, gateway string, operator_code string, "
+                                      "service_identifier1 string, service_identifier2 string, frequency int, total_transactions long, users long")
+    found = report.bucket_histogram(histogram, services)
+    rows = sorted(tuple(r) for r in found.select("service_identifier2", "total_transactions", "users").collect())
+    assert rows == [("0", 0, 4), ("0", 2, 1), ("1", 0, 0), ("1", 3, 5), ("2", 0, 0)]
+    assert set(SERVICE_KEY) < set(found.columns)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
