@@ -30,7 +30,8 @@ def subscription_periods(changes: DataFrame) -> DataFrame:
     """
     there = F.coalesce(F.col("operation") != "delete", F.lit(True))
     state = F.struct(there.alias("there"), *[F.when(there, F.col(c)).alias(c) for c in STATE])
-    final = changes.groupBy(*SUBSCRIPTION, "changed_at").agg(F.max_by(state, "change_id").alias("state"))
+    # Dealt out by subscription once: the choice among equal times and the windows then stay in place.
+    final = changes.repartition(*SUBSCRIPTION).groupBy(*SUBSCRIPTION, "changed_at").agg(F.max_by(state, "change_id").alias("state"))
     in_time = Window.partitionBy(*SUBSCRIPTION).orderBy("changed_at")
     before = F.lag("state").over(in_time)
     turns = final.withColumn("new", before.isNull() | ~F.col("state").eqNullSafe(before)).where("new")

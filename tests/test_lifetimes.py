@@ -122,3 +122,10 @@ def test_histogram_counts_links_without_pairing_them(spark):
     # Both sides of the join are counts already.
     join = next(node for node in each._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1:])
     assert join.count("Aggregate") == 2
+
+
+def test_the_change_log_is_dealt_out_once(spark):
+    changes = spark.createDataFrame([("MY", "sam", "1", 1, datetime(2024, 1, 1), "insert", "A", "o")], "country_code string, platform string, "
+                                    "accountid string, change_id long, changed_at timestamp_ntz, operation string, status string, operator_code string")
+    found = lifetimes.subscription_periods(changes)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
