@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chargewatch.llm import archives, bpe, decontaminate, globs, ngram_join, quality, repeats, secrets
+from chargewatch.llm import archives, bitmaps, bpe, decontaminate, globs, ngram_join, quality, repeats, secrets
 from chargewatch.sinks.versioned import work_root
 from tests.llm.conftest import PASSAGE, prose
 
@@ -205,3 +205,14 @@ def test_anchors_of_many_texts_take_little_memory():
     tracemalloc.stop()
     assert found == set(range(len(texts)))
     assert peak < 50_000_000
+
+
+def test_only_texts_with_repeats_go_through_python(spark, docs):
+    plan = repeats.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    keys = [0, 1, -1, 63, 64, -(2**63), 2**63 - 1, 2**24 + 5, 12345678901]
+    rows = spark.createDataFrame([(k,) for k in keys], "id long")
+    found = bitmaps.one_row(rows.where("id < 60"), "id")
+    # -1 and the largest number share their low bits, as do the smallest number and 0.
+    assert {r.id for r in bitmaps.among(rows, "id", found).collect()} == {0, 1, -1, -(2**63), 2**63 - 1}
+    assert {r.id for r in bitmaps.among(rows, "id", found, "left_anti").collect()} == {63, 64, 2**24 + 5, 12345678901}
